@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 def latest_per_key(
     df: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     order_by: Sequence[str],
     count_distinct: str | None = None,
     count_name: str = "snapshots",
@@ -26,13 +26,14 @@ def latest_per_key(
     aggregates map-side, so neither late rows nor a hot key need a sort or a window. Identical
     redelivered rows collapse naturally. With ``count_distinct``, its distinct values per key
     are counted into ``count_name``."""
-    others = [c for c in df.columns if c != key and c not in order_by]
+    keys = [key] if isinstance(key, str) else list(key)
+    others = [c for c in df.columns if c not in keys and c not in order_by]
     packed = F.struct(*[F.col(c) for c in order_by], *[F.col(c) for c in others])
     aggs = [F.max(packed).alias("latest")]
     if count_distinct:
         aggs.append(F.count_distinct(count_distinct).alias(count_name))
-    out = df.groupBy(key).agg(*aggs)
-    cols = [F.col(key) if c == key else F.col("latest")[c].alias(c) for c in df.columns]
+    out = df.groupBy(*keys).agg(*aggs)
+    cols = [F.col(c) if c in keys else F.col("latest")[c].alias(c) for c in df.columns]
     if count_distinct:
         cols.append(F.col(count_name))
     return out.select(*cols)

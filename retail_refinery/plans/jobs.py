@@ -197,3 +197,25 @@ def quarantine_order_items_job(spark: SparkSession, tables_dir: str, out_dir: st
 def cleaning_jobs_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run all four cleaning jobs over ``tables_dir`` and return the run report."""
     return run_cleaning_jobs(spark, tables_dir, out_dir or default_out_dir(spark, "cleaning_jobs"))
+
+
+def run_clean_products_csv(spark: SparkSession, raw: RawTables, out_dir: str) -> DataFrame:
+    """Clean and gate products, write them as CSV to ``<out_dir>/products_csv`` (replacing
+    earlier output) and return the written files read back with the cleaned schema."""
+    from retail_refinery.schemas import CLEAN_PRODUCT_SCHEMA
+    from retail_refinery.sources.csv import read_csv, write_csv
+
+    _, gates = evaluate_product_gates(raw)
+    failures = [g for g in gates if not g["passed"]]
+    if failures:
+        raise GateFailed(failures)
+    path = table_path(out_dir, "products_csv")
+    write_csv(cleaning.clean_products(raw.products), path)
+    return read_csv(spark, path, schema=CLEAN_PRODUCT_SCHEMA)
+
+
+def clean_products_csv_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean the raw products of ``tables_dir`` into CSV and read the output back."""
+    return run_clean_products_csv(
+        spark, read_raw_tables(spark, tables_dir), out_dir or default_out_dir(spark, "csv_sink_products")
+    )

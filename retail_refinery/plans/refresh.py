@@ -6,7 +6,8 @@ their own slice of the cleaned orders table, recomputes lifetime metrics only fo
 those orders touch, and re-evaluates activity only for rows the moved cutoff can flip. Only
 rows whose values actually change are written, as a new change set; reading applies the
 latest change per row. The result equals a full rebuild over all orders, and re-running a
-refresh with the same id rewrites the same slice and change set.
+refresh with the same id reads the state before that refresh, so it rewrites the same slice
+and change set.
 """
 
 from __future__ import annotations
@@ -36,10 +37,14 @@ def _paths(table_dir: str) -> dict[str, str]:
     }
 
 
-def read_orders(spark: SparkSession, table_dir: str) -> DataFrame:
-    """All stored cleaned orders: the first load and every arrived slice."""
+def read_orders(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame:
+    """All stored cleaned orders: the first load and every arrived slice (or only the slices
+    stored before refresh ``before``)."""
     path = _paths(table_dir)["orders"]
-    return spark.read.option("basePath", path).parquet(path).select(*ORDER_OUTPUT)
+    df = spark.read.option("basePath", path).parquet(path)
+    if before is not None:
+        df = df.where(F.col("refresh_id") < before)
+    return df.select(*ORDER_OUTPUT)
 
 
 def _cutoff(orders: DataFrame, days: int):
@@ -73,11 +78,11 @@ def refresh(
     """Merge newly arrived raw orders as refresh ``refresh_id`` (>= 1); write only the customer
     rows that change. Returns the number of changed rows."""
     p = _paths(table_dir)
-    old_cutoff = _cutoff(read_orders(spark, table_dir), days)
+    old_cutoff = _cutoff(read_orders(spark, table_dir, before=refresh_id), days)
     slice_path = os.path.join(p["orders"], f"refresh_id={refresh_id}")
     write_table(clean_orders(new_orders, items, customers), slice_path)
     arrived = read_table(spark, slice_path)
-    orders = read_orders(spark, table_dir)
+    orders = read_orders(spark, table_dir, before=refresh_id + 1)
     new_cutoff = _cutoff(orders, days)
 
     affected = arrived.select("customer_unique_id").where(F.col("customer_unique_id").isNotNull()).distinct()
@@ -94,7 +99,7 @@ def refresh(
         may_flip = last.isNotNull()
     else:
         may_flip = last.between(F.lit(min(old_cutoff, new_cutoff)), F.lit(max(old_cutoff, new_cutoff)))
-    current = read_customers(spark, table_dir, keep_row_id=True)
+    current = read_customers(spark, table_dir, keep_row_id=True, before=refresh_id)
     touched = current.join(affected.withColumn("_hit", F.lit(True)), "customer_unique_id", "left").where(
         F.col("_hit").isNotNull() | may_flip
     )
@@ -114,8 +119,11 @@ def refresh(
     return read_table(spark, path).count()
 
 
-def read_customers(spark: SparkSession, table_dir: str, keep_row_id: bool = False) -> DataFrame:
-    """The current customers table: the base with the latest change applied per row."""
+def read_customers(
+    spark: SparkSession, table_dir: str, keep_row_id: bool = False, before: int | None = None
+) -> DataFrame:
+    """The current customers table: the base with the latest change applied per row (only
+    change sets of refreshes before ``before``, if given)."""
     p = _paths(table_dir)
     cols = ["row_id", *CUSTOMER_OUTPUT, "refresh_id"]
     merged = read_table(spark, p["base"]).withColumn("refresh_id", F.lit(0)).select(*cols)
@@ -123,6 +131,8 @@ def read_customers(spark: SparkSession, table_dir: str, keep_row_id: bool = Fals
     hadoop_fs = fs.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if hadoop_fs.exists(fs):
         changes = spark.read.option("basePath", p["changes"]).parquet(p["changes"])
+        if before is not None:
+            changes = changes.where(F.col("refresh_id") < before)
         merged = merged.unionByName(changes.select(*cols))
     current = latest_per_key(merged, "row_id", ["refresh_id"])
     out = ["row_id", *CUSTOMER_OUTPUT] if keep_row_id else CUSTOMER_OUTPUT

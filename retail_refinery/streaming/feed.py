@@ -27,6 +27,9 @@ FEED_SCHEMA = StructType(
     + [StructField(c, StringType(), True) for c in ORDER_COLUMNS]
 )
 
+# Files taken per micro-batch: bounds each batch while letting a backlog drain in few batches.
+FILES_PER_TRIGGER = 100
+
 CURRENT_ORDER_COLUMNS = [
     *ORDER_COLUMNS,
     "delayed_days",
@@ -84,7 +87,7 @@ def start_current_orders(
 
 def run_current_orders(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str) -> None:
     """Process all feed files available now and stop."""
-    run_available(lambda: start_current_orders(spark, source_dir, table_dir, checkpoint_dir, 1))
+    run_available(lambda: start_current_orders(spark, source_dir, table_dir, checkpoint_dir, FILES_PER_TRIGGER))
 
 
 def read_current_orders(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -119,7 +122,7 @@ def start_status_counts_hourly(
 
 
 def run_status_counts_hourly(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str) -> None:
-    run_available(lambda: start_status_counts_hourly(spark, source_dir, table_dir, checkpoint_dir, 1))
+    run_available(lambda: start_status_counts_hourly(spark, source_dir, table_dir, checkpoint_dir, FILES_PER_TRIGGER))
 
 
 def read_status_counts_hourly(spark: SparkSession, table_dir: str) -> DataFrame:

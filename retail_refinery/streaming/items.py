@@ -19,6 +19,9 @@ from retail_refinery.streaming.changelog import batch_writer, read_compacted, ru
 
 _DEC = EXACT_MONEY_TYPE
 
+# Files taken per micro-batch: bounds each batch while letting a backlog drain in few batches.
+FILES_PER_TRIGGER = 100
+
 
 def read_item_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw item files (Parquet, all text) as a stream."""
@@ -79,7 +82,7 @@ def _start(state: DataFrame, table_dir: str, checkpoint_dir: str) -> StreamingQu
 
 def run_order_totals_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str) -> None:
     """Process all item files available now into the per-(order, item) state log and stop."""
-    run_available(lambda: _start(order_item_state(read_item_stream(spark, source_dir, 1)), table_dir, checkpoint_dir))
+    run_available(lambda: _start(order_item_state(read_item_stream(spark, source_dir, FILES_PER_TRIGGER)), table_dir, checkpoint_dir))
 
 
 def read_order_totals(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -88,7 +91,7 @@ def read_order_totals(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def run_seller_sales_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str) -> None:
     """Process all item files available now into the per-(seller, order) state log and stop."""
-    run_available(lambda: _start(seller_order_state(read_item_stream(spark, source_dir, 1)), table_dir, checkpoint_dir))
+    run_available(lambda: _start(seller_order_state(read_item_stream(spark, source_dir, FILES_PER_TRIGGER)), table_dir, checkpoint_dir))
 
 
 def read_seller_sales(spark: SparkSession, table_dir: str) -> DataFrame:

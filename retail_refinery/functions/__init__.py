@@ -3,6 +3,7 @@
 from retail_refinery.functions.text import (
     MISSING_TOKENS,
     is_missing,
+    is_present,
     nullify_missing,
     normalise_region,
     normalise_status,
@@ -25,6 +26,7 @@ from retail_refinery.functions.money import EXACT_MONEY_TYPE, exact_mean, exact_
 __all__ = [
     "MISSING_TOKENS",
     "is_missing",
+    "is_present",
     "nullify_missing",
     "normalise_region",
     "normalise_status",

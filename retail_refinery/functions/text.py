@@ -40,6 +40,13 @@ def is_missing(c: Column | str) -> Column:
     return c.isNull() | c.isin(*MISSING_TOKENS)
 
 
+def is_present(c: Column | str) -> Column:
+    """True when the text holds a value; written on the raw column so that a filter on it
+    (``IS NOT NULL`` and ``NOT IN`` the tokens) is pushed into the Parquet scan."""
+    c = _col(c)
+    return c.isNotNull() & ~c.isin(*MISSING_TOKENS)
+
+
 def nullify_missing(c: Column | str) -> Column:
     """The text itself, or null when it is missing."""
     c = _col(c)

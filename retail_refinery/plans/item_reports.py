@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_refinery.functions.money import EXACT_MONEY_TYPE, exact_sum
+from retail_refinery.functions.text import is_present
 from retail_refinery.operators.profiling import describe_numeric, preview
 from retail_refinery.plans.cleaning import line_sales, typed_order_items
 from retail_refinery.plans.duckdb_expr import amt, ts, txt, xsum
@@ -31,8 +32,7 @@ def seller_sales(items: DataFrame) -> DataFrame:
     The distinct order count is planned as a de-duplication on (seller, order) followed by a
     count per seller, so a hot seller never funnels its raw lines into one task."""
     return (
-        typed_order_items(items)
-        .where(F.col("seller_id").isNotNull())
+        typed_order_items(items.where(is_present("seller_id")))
         .groupBy("seller_id")
         .agg(
             F.count(F.lit(1)).alias("lines"),
@@ -63,8 +63,7 @@ def top_sellers_by_revenue(items: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` sellers with the greatest revenue (ties by seller id), ranked, with their
     ``share`` of the revenue of all sellers."""
     per_seller = (
-        typed_order_items(items)
-        .where(F.col("seller_id").isNotNull())
+        typed_order_items(items.where(is_present("seller_id")))
         .groupBy("seller_id")
         .agg(F.coalesce(F.sum(F.col("price").try_cast(_DEC)), F.lit(0).cast(_DEC)).alias("revenue_dec"))
     )
@@ -95,8 +94,8 @@ FROM s ORDER BY rev DESC, seller_id LIMIT 10
 """
 
 
-def _per_product(items: DataFrame, where: F.Column | None = None) -> DataFrame:
-    typed = typed_order_items(items)
+def _per_product(items: DataFrame, where: F.Column | None = None, present: str | None = None) -> DataFrame:
+    typed = typed_order_items(items.where(is_present(present)) if present else items)
     if where is not None:
         typed = typed.where(where)
     return typed.groupBy("product_id").agg(
@@ -198,7 +197,7 @@ def top_products(items: DataFrame, products: DataFrame, n: int = 20) -> DataFram
     """The ``n`` products with the most item lines (ties by product id), ranked, with revenue
     and category (``'unknown'`` when missing or unmatched). Only the ``n`` winners are joined
     with the product table."""
-    per_product = _per_product(items, F.col("product_id").isNotNull())
+    per_product = _per_product(items, present="product_id")
     top = preview(per_product, n, [F.col("lines").desc(), F.col("product_id").asc()])
     return top.join(category_of_product(products), on="product_id", how="left").select(
         "rank",
@@ -257,7 +256,7 @@ def approx_price_quantiles_by_category_report(spark: SparkSession, tables_dir: s
 def _items_with_order(items: DataFrame, orders: DataFrame, order_cols: list[F.Column]) -> DataFrame:
     """Typed items inner-joined with one row per order carrying ``order_cols``."""
     per_order = distinct_orders(orders).select("order_id", *order_cols)
-    return typed_order_items(items).where(F.col("order_id").isNotNull()).join(per_order, "order_id", "inner")
+    return typed_order_items(items.where(is_present("order_id"))).join(per_order, "order_id", "inner")
 
 
 def shipping_deadline_misses_by_seller(items: DataFrame, orders: DataFrame) -> DataFrame:

@@ -96,3 +96,21 @@ def test_file_ingest_appends_each_line_once(spark, tmp_path):
     got = sorted((r["order_id"], r["order_status"], r["order_estimated_delivery_date"]) for r in ingest.read_ingested_orders(spark, table).collect())
     assert got == [("o1", "created", None), ("o1", "delivered", None), ("o2", " Shipped ", None), ("o3", "multi\nline", None)]
     assert ingest.read_ingested_orders(spark, table).where(F.col("order_id").isNull()).count() == 0
+
+
+def test_hourly_status_counts_lateness_bound(spark, tmp_path):
+    src, table, ckpt = (str(tmp_path / d) for d in ("in", "table", "ckpt"))
+    base = dt.datetime(2023, 3, 1)
+
+    def snap(eid, when, status):
+        return (eid, when, "x", "c", status, None, None, None, None, None)
+
+    _drop(spark, [snap(1, base + dt.timedelta(days=20), "created")], FEED_SCHEMA, src)
+    feed.run_status_counts_hourly(spark, src, table, ckpt)
+    _drop(spark, [snap(2, base + dt.timedelta(days=20, minutes=5), "approved")], FEED_SCHEMA, src)
+    feed.run_status_counts_hourly(spark, src, table, ckpt)
+    # Invented late rows: nine days behind the newest export still counts, eleven days does not.
+    _drop(spark, [snap(3, base + dt.timedelta(days=11), "late"), snap(4, base + dt.timedelta(days=9), "too_late")], FEED_SCHEMA, src)
+    feed.run_status_counts_hourly(spark, src, table, ckpt)
+    got = {r["order_status"] for r in feed.read_status_counts_hourly(spark, table).collect()}
+    assert got == {"created", "approved", "late"}

@@ -351,6 +351,19 @@ def late_delivery_rate_by_seller_report(spark: SparkSession, tables_dir: str) ->
     )
 
 
+LATE_DELIVERY_RATE_BY_SELLER_SQL = f"""
+WITH l AS (SELECT DISTINCT {txt('seller_id')} AS seller_id, {txt('order_id')} AS order_id FROM shop_order_items
+           WHERE {txt('seller_id')} IS NOT NULL AND {txt('order_id')} IS NOT NULL),
+o AS (SELECT DISTINCT order_id,
+             CAST(floor(date_diff('microsecond', {ts(txt('order_estimated_delivery_date'))},
+                                  {ts(txt('order_delivered_customer_date'))}) / 86400000000.0) AS BIGINT) AS dd
+      FROM shop_orders)
+SELECT seller_id, COUNT(dd) AS delivered_orders, COUNT(*) FILTER (WHERE dd > 0) AS late_orders,
+       CAST(COUNT(*) FILTER (WHERE dd > 0) AS DOUBLE) / NULLIF(COUNT(dd), 0) AS late_share
+FROM l JOIN o ON l.order_id = o.order_id GROUP BY 1
+"""
+
+
 def line_sales_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return line_sales(read_raw_table(spark, tables_dir, "order_items"))
 
@@ -377,6 +390,19 @@ def describe_item_amounts_approx_report(spark: SparkSession, tables_dir: str) ->
     return describe_item_amounts(read_raw_table(spark, tables_dir, "order_items"), exact=False)
 
 
+DESCRIBE_ITEM_AMOUNTS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{name}' AS column_name, COUNT(v) AS count,
+       CAST(SUM(CAST(v AS DECIMAL(28,6))) / NULLIF(COUNT(v), 0) AS DOUBLE) AS mean, stddev_samp(v) AS std, MIN(v) AS min,
+       quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS q50, quantile_cont(v, 0.75) AS q75, MAX(v) AS max
+FROM (SELECT {expr} AS v FROM shop_order_items)"""
+    for name, expr in [
+        ("price", amt(txt("price"))),
+        ("quantity", "CAST(1 AS DOUBLE)"),
+        ("sales", f"{amt(txt('price'))} * 1"),
+    ]
+)
+
+
 def typed_order_items_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _items(spark, tables_dir)
 

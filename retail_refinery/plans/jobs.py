@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from retail_refinery.operators.quality import GateFailed
+from retail_refinery.plans.duckdb_expr import amt, ts, txt
 from retail_refinery.plans import cleaning
 from retail_refinery.sources.raw import RawTables, read_raw_tables
 from retail_refinery.sources.tables import output_root, read_table, write_table
@@ -219,3 +220,41 @@ def clean_products_csv_job(spark: SparkSession, tables_dir: str, out_dir: str |
     return run_clean_products_csv(
         spark, read_raw_tables(spark, tables_dir), out_dir or default_out_dir(spark, "csv_sink_products")
     )
+
+
+_BAD_AMOUNT = "NOT COALESCE({} >= 0, false)"
+
+CLEAN_ORDER_ITEMS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS check_column, COUNT(*) FILTER (WHERE {_BAD_AMOUNT.format(amt(txt(c)))}) AS violations, "
+    f"COUNT(*) FILTER (WHERE {_BAD_AMOUNT.format(amt(txt(c)))}) = 0 AS passed FROM shop_order_items"
+    for c in ("price", "freight_value")
+)
+
+_PRICE_BAD = _BAD_AMOUNT.format(amt(txt("price")))
+_FREIGHT_BAD = _BAD_AMOUNT.format(amt(txt("freight_value")))
+
+QUARANTINE_ORDER_ITEMS_SQL = f"""
+SELECT {txt('order_item_id')} AS order_item_id, {txt('order_id')} AS order_id, {txt('product_id')} AS product_id,
+       {txt('seller_id')} AS seller_id, {ts(txt('shipping_limit_date'))} AS shipping_limit_date,
+       {amt(txt('price'))} AS price, {amt(txt('freight_value'))} AS freight_value,
+       ({_PRICE_BAD}) OR ({_FREIGHT_BAD}) AS quarantined,
+       CASE WHEN ({_PRICE_BAD}) AND ({_FREIGHT_BAD}) THEN 'price,freight_value'
+            WHEN {_PRICE_BAD} THEN 'price' WHEN {_FREIGHT_BAD} THEN 'freight_value' END AS reason
+FROM shop_order_items
+"""
+
+RUN_CLEANING_JOBS_SQL = f"""
+WITH g AS (
+  SELECT COUNT(*) AS n, COUNT(*) FILTER (WHERE {_PRICE_BAD} OR {_FREIGHT_BAD}) AS bad FROM shop_order_items
+),
+p AS (
+  SELECT COUNT(*) AS n,
+         COUNT(*) = COUNT(DISTINCT {txt('product_id')}) + MAX(CASE WHEN {txt('product_id')} IS NULL THEN 1 ELSE 0 END)
+           AND COUNT(*) FILTER (WHERE {txt('product_id')} IS NULL) <= 1 AS ok
+  FROM shop_products
+)
+SELECT 'orders' AS table_name, COUNT(*) AS rows_in, COUNT(*) AS rows_written, true AS gates_passed FROM shop_orders
+UNION ALL SELECT 'customers', COUNT(*), COUNT(*), true FROM shop_customers
+UNION ALL SELECT 'products', n, CASE WHEN ok THEN n ELSE 0 END, ok FROM p
+UNION ALL SELECT 'order_items', n, CASE WHEN bad = 0 THEN n ELSE 0 END, bad = 0 FROM g
+"""

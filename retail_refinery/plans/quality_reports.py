@@ -10,7 +10,7 @@ from retail_refinery.functions.text import is_missing, nullify_missing
 from retail_refinery.operators.quality import orphan_key_rows, orphan_keys, orphan_summary
 from retail_refinery.plans.cleaning import coerce_product_measures, products_null_form, profile_tables
 from retail_refinery.plans.duckdb_expr import amt, missing, txt
-from retail_refinery.schemas import PRODUCT_MEASURE_COLUMNS, RAW_TABLE_NAMES
+from retail_refinery.schemas import PRODUCT_MEASURE_COLUMNS, RAW_COLUMNS, RAW_TABLE_NAMES
 from retail_refinery.sources.raw import RawTables, read_raw_table, read_raw_tables
 
 # (relationship, child entity, child key, parent entity, parent key)
@@ -169,3 +169,20 @@ def profile_raw_tables(raw: RawTables) -> DataFrame:
 
 def profile_raw_tables_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile_raw_tables(read_raw_tables(spark, tables_dir))
+
+
+def _profile_sql(table: str, columns: list[str]) -> str:
+    parts = []
+    for i, c in enumerate(columns):
+        parts.append(
+            f"SELECT '{table}' AS table_name, CAST({i + 1} AS INTEGER) AS position, '{c}' AS column_name, "
+            f"'string' AS data_type, COUNT(*) FILTER (WHERE NOT {missing(c)}) AS non_null_count, "
+            f"COUNT(*) FILTER (WHERE {missing(c)}) AS missing_count, COUNT(*) AS row_count, "
+            f"CAST({len(columns)} AS INTEGER) AS column_count FROM {table}"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+PROFILE_RAW_TABLES_SQL = "\nUNION ALL\n".join(
+    _profile_sql(RAW_TABLE_NAMES[e], cols) for e, cols in RAW_COLUMNS.items()
+)

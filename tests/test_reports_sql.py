@@ -58,6 +58,12 @@ CASES = {
     "order_time_anomalies": (O.order_time_anomalies_report, O.ORDER_TIME_ANOMALIES_SQL),
     "clean_products": (J.clean_products_job, Q.CLEAN_PRODUCTS_SQL),
     "csv_sink_products": (J.clean_products_csv_job, Q.CLEAN_PRODUCTS_SQL),
+    "late_delivery_rate_by_seller": (I.late_delivery_rate_by_seller_report, I.LATE_DELIVERY_RATE_BY_SELLER_SQL),
+    "describe_item_amounts": (I.describe_item_amounts_report, I.DESCRIBE_ITEM_AMOUNTS_SQL),
+    "profile_raw_tables": (Q.profile_raw_tables_report, Q.PROFILE_RAW_TABLES_SQL),
+    "clean_order_items": (J.clean_order_items_job, J.CLEAN_ORDER_ITEMS_SQL),
+    "quarantine_order_items": (J.quarantine_order_items_job, J.QUARANTINE_ORDER_ITEMS_SQL),
+    "run_cleaning_jobs": (J.cleaning_jobs_report, J.RUN_CLEANING_JOBS_SQL),
 }
 
 # The odd copy repeats product ids, so the product gate must stop those two jobs there.

@@ -35,6 +35,7 @@ from retail_refinery.operators.quality import (
     orphan_summary,
     require,
 )
+from retail_refinery.operators.quantiles import exact_quantiles
 from retail_refinery.operators.snapshots import latest_per_key, merge_latest, status_transitions
 
 __all__ = [
@@ -69,6 +70,7 @@ __all__ = [
     "orphan_keys",
     "orphan_summary",
     "require",
+    "exact_quantiles",
     "latest_per_key",
     "merge_latest",
     "status_transitions",

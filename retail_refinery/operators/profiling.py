@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retail_refinery.functions.money import exact_mean
+from retail_refinery.operators.quantiles import exact_quantiles
 
 
 def _unpivot(df: DataFrame, ids: list[str], rows: list[tuple[str, list[str]]], names: list[str]) -> DataFrame:
@@ -69,27 +70,25 @@ def describe_numeric(
     """Per numeric column: count, mean, sample standard deviation, min, quartiles, max.
 
     ``exact=True`` interpolates quartiles linearly between sorted values (1, 2, 3, 4 gives
-    1.75, 2.5, 3.25); its state grows with the number of distinct values. ``exact=False`` uses
-    a fixed-size sketch whose rank error is about ``1 / accuracy``, for very large tables."""
+    1.75, 2.5, 3.25) with :func:`exact_quantiles`, which spreads the sort over many tasks.
+    ``exact=False`` uses a fixed-size sketch per column whose rank error is about
+    ``1 / accuracy``, computed in the same single aggregate as the other statistics."""
     aggs = []
     for i, c in enumerate(cols):
         col = F.col(c).cast("double")
-        if exact:
-            q = F.percentile(col, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-        else:
-            q = F.percentile_approx(col, [0.25, 0.5, 0.75], accuracy)
         aggs += [
             F.count(col).alias(f"n{i}"),
             exact_mean(col).alias(f"mean{i}"),
             F.stddev_samp(col).alias(f"std{i}"),
             F.min(col).alias(f"min{i}"),
-            q.alias(f"q{i}"),
             F.max(col).alias(f"max{i}"),
         ]
+        if not exact:
+            aggs.append(F.percentile_approx(col, [0.25, 0.5, 0.75], accuracy).alias(f"q{i}"))
     wide = df.agg(*aggs)
     structs = []
     for i, c in enumerate(cols):
-        q = F.col(f"q{i}")
+        q = F.col(f"q{i}") if not exact else F.lit(None).cast("array<double>")
         structs.append(
             F.struct(
                 F.lit(c).alias("column_name"),
@@ -103,7 +102,24 @@ def describe_numeric(
                 F.col(f"max{i}").alias("max"),
             )
         )
-    return wide.select(F.inline(F.array(*structs)))
+    stats = wide.select(F.inline(F.array(*structs)))
+    if not exact:
+        return stats
+    long = df.select(
+        F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in cols]))
+    )
+    quartiles = exact_quantiles(long, ["column_name"], "value", [0.25, 0.5, 0.75])
+    return (
+        stats.drop("q25", "q50", "q75")
+        .join(quartiles.select("column_name", "q"), "column_name", "left")
+        .select(
+            *DESCRIBE_COLUMNS[:5],
+            F.col("q")[0].alias("q25"),
+            F.col("q")[1].alias("q50"),
+            F.col("q")[2].alias("q75"),
+            "max",
+        )
+    )
 
 
 def preview(df: DataFrame, n: int = 5, order_by: Sequence[Column | str] = (), rank: str | None = "rank") -> DataFrame:

@@ -17,6 +17,7 @@ from retail_refinery.functions.time import elapsed_seconds, month_text
 from retail_refinery.operators.aggregates import activity_cutoff, order_totals
 from retail_refinery.operators.features import ORDER_PRESENCE_FLAGS, with_delivery_delay, with_presence_flags
 from retail_refinery.operators.profiling import column_info, preview
+from retail_refinery.operators.quantiles import exact_quantiles
 from retail_refinery.plans.cleaning import clean_orders, typed_order_items, typed_orders
 from retail_refinery.plans.duckdb_expr import amt, days_floor, missing, ts, txt, xmean, xsum
 from retail_refinery.plans.tables import distinct_orders, region_of_account
@@ -316,18 +317,16 @@ def delivery_time_quartiles_by_state(orders: DataFrame, customers: DataFrame) ->
     """Per buyer region: ``orders`` with parsed purchase and delivery times, ``mean_days`` and
     exact interpolated quartiles of fractional days from purchase to delivery.
 
-    Exact quantiles keep one entry per distinct duration of a region in its aggregation
-    buffer: bounded by the value range, not the row count, and merged map-side."""
+    Quartiles come from :func:`exact_quantiles`, which sorts each region across many tasks, so
+    a region holding a large share of all orders is never gathered in one task."""
     o = _regional(orders, customers).where(
         F.col("order_purchase_timestamp").isNotNull() & F.col("order_delivered_customer_date").isNotNull()
     )
     seconds = elapsed_seconds("order_purchase_timestamp", "order_delivered_customer_date")
     o = o.select("customer_state", seconds.alias("s"), (seconds.cast("double") / 86400.0).alias("d"))
-    q = F.percentile(F.col("d"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    grouped = o.groupBy("customer_state").agg(
-        F.count(F.lit(1)).alias("orders"), exact_mean(F.col("s")).alias("mean_s"), q.alias("q")
-    )
-    return grouped.select(
+    stats = o.groupBy("customer_state").agg(F.count(F.lit(1)).alias("orders"), exact_mean(F.col("s")).alias("mean_s"))
+    quartiles = exact_quantiles(o, ["customer_state"], "d", [0.25, 0.5, 0.75])
+    return stats.join(quartiles.select("customer_state", "q"), "customer_state").select(
         "customer_state",
         "orders",
         (F.col("mean_s") / 86400.0).alias("mean_days"),

@@ -11,6 +11,7 @@ from retail_refinery.plans import item_reports as I
 from retail_refinery.plans import jobs as J
 from retail_refinery.plans import order_reports as O
 from retail_refinery.plans import quality_reports as Q
+from retail_refinery.plans import step_views as S
 from tests._compare import assert_same, duck
 
 CASES = {
@@ -64,6 +65,19 @@ CASES = {
     "clean_order_items": (J.clean_order_items_job, J.CLEAN_ORDER_ITEMS_SQL),
     "quarantine_order_items": (J.quarantine_order_items_job, J.QUARANTINE_ORDER_ITEMS_SQL),
     "run_cleaning_jobs": (J.cleaning_jobs_report, J.RUN_CLEANING_JOBS_SQL),
+    "coerce_timestamps": (S.coerce_timestamps_view, S.COERCE_TIMESTAMPS_SQL),
+    "presence_flags": (S.presence_flags_view, S.PRESENCE_FLAGS_SQL),
+    "delivery_delay": (S.delivery_delay_view, S.DELIVERY_DELAY_SQL),
+    "default_quantity": (S.default_quantity_view, S.DEFAULT_QUANTITY_SQL),
+    "lookup_customer_identity": (S.lookup_customer_identity_view, S.LOOKUP_CUSTOMER_IDENTITY_SQL),
+    "join_order_totals": (S.join_order_totals_view, S.JOIN_ORDER_TOTALS_SQL),
+    "active_flag": (S.active_flag_view, S.ACTIVE_FLAG_SQL),
+    "table_shape": (S.table_shape_view, S.TABLE_SHAPE_SQL),
+    "distinct_keys": (S.distinct_keys_view, S.DISTINCT_KEYS_SQL),
+    "check_unique": (S.check_unique_view, S.CHECK_UNIQUE_SQL),
+    "check_non_negative": (S.check_non_negative_view, S.CHECK_NON_NEGATIVE_SQL),
+    "value_counts": (S.value_counts_view, S.VALUE_COUNTS_SQL),
+    "describe_numeric": (S.describe_numeric_view, S.DESCRIBE_NUMERIC_SQL),
 }
 
 # The odd copy repeats product ids, so the product gate must stop those two jobs there.

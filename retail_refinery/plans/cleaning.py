@@ -99,13 +99,18 @@ def clean_orders(orders: DataFrame, items: DataFrame, customers: DataFrame) -> D
     return out.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in CLEAN_ORDER_SCHEMA.fields])
 
 
-def clean_customers(customers: DataFrame, cleaned_orders: DataFrame, days: int = 365) -> DataFrame:
+def clean_customers(
+    customers: DataFrame, cleaned_orders: DataFrame, days: int = 365, purchases: DataFrame | None = None
+) -> DataFrame:
     """One row per raw customer row with the person's lifetime metrics and activity flag.
 
     The cutoff (latest purchase over all orders minus ``days`` x 24 h) is an uncorrelated
-    scalar subquery, evaluated once. Accounts without a person or without orders get null
-    dates, 0 orders, 0.0 revenue and ``active = false``."""
-    cutoff = activity_cutoff(cleaned_orders, days).select("cutoff").scalar()
+    scalar subquery, evaluated once, over ``purchases`` (any frame with the parsed
+    ``order_purchase_timestamp`` of every order row; the cleaned orders by default), so it can
+    be read from one column instead of re-deriving the cleaned orders. Accounts without a
+    person or without orders get null dates, 0 orders, 0.0 revenue and ``active = false``."""
+    source = cleaned_orders if purchases is None else purchases
+    cutoff = activity_cutoff(source, days).select("cutoff").scalar()
     metrics = customer_lifetime(cleaned_orders)
     out = (
         customers.select(*CUSTOMER_COLUMNS)

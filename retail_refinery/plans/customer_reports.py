@@ -23,7 +23,9 @@ from retail_refinery.sources.raw import RawTables, read_raw_tables
 
 
 def _clean_customers(raw: RawTables) -> DataFrame:
-    return clean_customers(raw.customers, clean_orders(raw.orders, raw.order_items, raw.customers))
+    return clean_customers(
+        raw.customers, clean_orders(raw.orders, raw.order_items, raw.customers), purchases=typed_orders(raw.orders)
+    )
 
 
 def customer_lifetime_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -280,7 +282,7 @@ def rfm_segments(cleaned_orders: DataFrame, accuracy: int = 10000) -> DataFrame:
     aggregate and attached as scalar subqueries, so no global sort or window is needed.
     Persons without a parsed purchase get recency score 1."""
     metrics = customer_lifetime(cleaned_orders)
-    latest = cleaned_orders.agg(F.max("order_purchase_timestamp")).scalar()
+    latest = cleaned_orders.select("order_purchase_timestamp").agg(F.max("order_purchase_timestamp")).scalar()
     m = metrics.withColumn(
         "recency_days", F.floor((latest - F.col("last_order_date")).cast("decimal(24,6)") / 86400).cast("long")
     )

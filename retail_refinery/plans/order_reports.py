@@ -33,6 +33,21 @@ def _clean(raw: RawTables) -> DataFrame:
     return clean_orders(raw.orders, raw.order_items, raw.customers)
 
 
+def order_facts(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """One row per distinct order id with its purchase time and item totals (0 without
+    items): the part of the cleaned orders that order-level money reports need. Orders are
+    de-duplicated before the join and the buyer lookup is skipped, as nothing here uses it."""
+    totals = order_totals(typed_order_items(items))
+    joined = distinct_orders(orders).select("order_id", "order_purchase_timestamp").join(totals, "order_id", "left")
+    return joined.select(
+        "order_id",
+        "order_purchase_timestamp",
+        F.coalesce("order_total", F.lit(0.0)).alias("order_total"),
+        F.coalesce("total_freight", F.lit(0.0)).alias("total_freight"),
+        F.coalesce("num_items", F.lit(0).cast("long")).alias("num_items"),
+    )
+
+
 def project_order_columns(orders: DataFrame) -> DataFrame:
     """``order_id``, ``customer_id`` and ``order_status`` of every raw order row, text kept
     except that missing text is null. Only these three columns are read from storage."""
@@ -352,8 +367,9 @@ FROM d GROUP BY 1
 
 
 def monthly_revenue(cleaned_orders: DataFrame) -> DataFrame:
-    """Per purchase month (``YYYY-MM``) of distinct cleaned orders: ``orders``, ``revenue``,
-    ``freight`` and ``items``; orders without a parsed purchase time are left out."""
+    """Per purchase month (``YYYY-MM``) of distinct cleaned orders (or :func:`order_facts`):
+    ``orders``, ``revenue``, ``freight`` and ``items``; orders without a parsed purchase time
+    are left out."""
     o = cleaned_orders.where(F.col("order_purchase_timestamp").isNotNull()).dropDuplicates(["order_id"])
     return o.groupBy(month_text("order_purchase_timestamp").alias("month")).agg(
         F.count(F.lit(1)).alias("orders"),
@@ -364,7 +380,8 @@ def monthly_revenue(cleaned_orders: DataFrame) -> DataFrame:
 
 
 def monthly_revenue_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return monthly_revenue(_clean(read_raw_tables(spark, tables_dir)))
+    raw = read_raw_tables(spark, tables_dir)
+    return monthly_revenue(order_facts(raw.orders, raw.order_items))
 
 
 _ITEM_TOTALS_CTE = f"""
@@ -399,7 +416,8 @@ def basket_size_distribution(cleaned_orders: DataFrame) -> DataFrame:
 
 
 def basket_size_distribution_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return basket_size_distribution(_clean(read_raw_tables(spark, tables_dir)))
+    raw = read_raw_tables(spark, tables_dir)
+    return basket_size_distribution(order_facts(raw.orders, raw.order_items))
 
 
 BASKET_SIZE_DISTRIBUTION_SQL = f"""

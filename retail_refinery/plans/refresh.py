@@ -63,6 +63,9 @@ def full_build(
         "row_id", F.monotonically_increasing_id()
     )
     write_table(base, p["base"])
+    # An empty change set makes the change log readable before the first refresh.
+    empty = read_table(spark, p["base"]).limit(0).select("row_id", *CUSTOMER_OUTPUT)
+    write_table(empty, os.path.join(p["changes"], "refresh_id=0"))
     return read_customers(spark, table_dir)
 
 
@@ -127,13 +130,10 @@ def read_customers(
     p = _paths(table_dir)
     cols = ["row_id", *CUSTOMER_OUTPUT, "refresh_id"]
     merged = read_table(spark, p["base"]).withColumn("refresh_id", F.lit(0)).select(*cols)
-    fs = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p["changes"])
-    hadoop_fs = fs.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if hadoop_fs.exists(fs):
-        changes = spark.read.option("basePath", p["changes"]).parquet(p["changes"])
-        if before is not None:
-            changes = changes.where(F.col("refresh_id") < before)
-        merged = merged.unionByName(changes.select(*cols))
+    changes = spark.read.option("basePath", p["changes"]).parquet(p["changes"])
+    if before is not None:
+        changes = changes.where(F.col("refresh_id") < before)
+    merged = merged.unionByName(changes.select(*cols))
     current = latest_per_key(merged, "row_id", ["refresh_id"])
     out = ["row_id", *CUSTOMER_OUTPUT] if keep_row_id else CUSTOMER_OUTPUT
     return current.select(*out)

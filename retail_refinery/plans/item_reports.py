@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from retail_refinery.functions.money import EXACT_MONEY_TYPE, exact_sum
 from retail_refinery.functions.text import is_present
+from retail_refinery.operators.lookup import left_join_on_key
 from retail_refinery.operators.profiling import describe_numeric, preview
 from retail_refinery.plans.cleaning import line_sales, typed_order_items
 from retail_refinery.plans.duckdb_expr import amt, ts, txt, xsum
@@ -107,7 +108,7 @@ def _per_product(items: DataFrame, where: F.Column | None = None, present: str |
 
 def _with_category(per_product: DataFrame, products: DataFrame) -> DataFrame:
     """Attach the product category; unmatched (or null) product ids get a null category."""
-    return per_product.join(category_of_product(products), on="product_id", how="left")
+    return left_join_on_key(per_product, category_of_product(products), "product_id")
 
 
 def category_revenue(items: DataFrame, products: DataFrame) -> DataFrame:
@@ -233,7 +234,7 @@ def approx_price_quantiles_by_category(items: DataFrame, products: DataFrame, ac
     Quantiles come from a fixed-size sketch per category (rank error about ``1/accuracy``),
     merged map-side, so a hot category costs no more memory than a small one."""
     priced = typed_order_items(items).where(F.col("price").isNotNull()).select("product_id", "price")
-    joined = priced.join(category_of_product(products), on="product_id", how="left")
+    joined = left_join_on_key(priced, category_of_product(products), "product_id")
     q = F.percentile_approx("price", [0.5, 0.9], accuracy)
     return (
         joined.groupBy("product_category_name")

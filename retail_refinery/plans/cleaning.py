@@ -28,7 +28,7 @@ from retail_refinery.operators.features import (
     with_volume,
 )
 from retail_refinery.operators.lookup import lookup
-from retail_refinery.operators.quality import check_non_negative, check_unique, non_negative_violations
+from retail_refinery.operators.quality import check_non_negative, non_negative_violations
 from retail_refinery.schemas import (
     CLEAN_CUSTOMER_SCHEMA,
     CLEAN_ORDER_SCHEMA,

@@ -47,9 +47,10 @@ def read_orders(spark: SparkSession, table_dir: str, before: int | None = None)
     return df.select(*ORDER_OUTPUT)
 
 
-def _cutoff(orders: DataFrame, days: int):
-    """The activity cutoff as one scalar value (None without purchases)."""
-    return orders.agg(F.max("order_purchase_timestamp") - F.make_dt_interval(F.lit(days))).first()[0]
+def _cutoff(orders: DataFrame, days: int) -> F.Column:
+    """The activity cutoff as a scalar subquery (null without purchases). It stays inside
+    Spark, so the zone-less value never passes through a driver-side datetime."""
+    return orders.agg(F.max("order_purchase_timestamp") - F.make_dt_interval(F.lit(days))).scalar()
 
 
 def full_build(
@@ -96,12 +97,11 @@ def refresh(
     # Only persons with new orders get new metrics, and only rows whose last order lies between
     # the old and the new cutoff can change activity. No other row is read past this filter.
     last = F.col("last_order_date")
-    if old_cutoff == new_cutoff:
-        may_flip = F.lit(False)
-    elif old_cutoff is None or new_cutoff is None:
-        may_flip = last.isNotNull()
-    else:
-        may_flip = last.between(F.lit(min(old_cutoff, new_cutoff)), F.lit(max(old_cutoff, new_cutoff)))
+    may_flip = (
+        F.when(old_cutoff.isNull() | new_cutoff.isNull(), last.isNotNull())
+        .when(old_cutoff == new_cutoff, F.lit(False))
+        .otherwise(last.between(F.least(old_cutoff, new_cutoff), F.greatest(old_cutoff, new_cutoff)))
+    )
     current = read_customers(spark, table_dir, keep_row_id=True, before=refresh_id)
     touched = current.join(affected.withColumn("_hit", F.lit(True)), "customer_unique_id", "left").where(
         F.col("_hit").isNotNull() | may_flip
@@ -109,8 +109,7 @@ def refresh(
     joined = touched.join(metrics, "customer_unique_id", "left")
     has = F.col("new_num_orders").isNotNull()
     values = {c: F.when(has, F.col(f"new_{c}")).otherwise(F.col(c)) for c in METRIC_COLUMNS if c != "active"}
-    cutoff = F.lit(new_cutoff).cast("timestamp_ntz")
-    values["active"] = active_flag(values["last_order_date"], cutoff)
+    values["active"] = active_flag(values["last_order_date"], new_cutoff)
     changed = F.lit(False)
     for c in METRIC_COLUMNS:
         changed = changed | ~values[c].eqNullSafe(F.col(c))

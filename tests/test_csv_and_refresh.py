@@ -63,3 +63,17 @@ def test_incremental_refresh_equals_full_rebuild(spark, tmp_path):
     # Re-running the same refresh id rewrites the same change set.
     refresh.refresh(spark, raw.customers, raw.orders.where(~early), raw.order_items, table, refresh_id=1)
     assert sorted(map(tuple, refresh.read_customers(spark, table).collect())) == sorted(map(tuple, full.collect()))
+
+
+def test_incremental_refresh_is_zone_free(spark, tmp_path):
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        raw = fixtures.read_raw(spark, tmp_path)
+        early = F.col("order_id").isin("o2", "o3", "o4", "o6")
+        table = str(tmp_path / "customers_table")
+        refresh.full_build(spark, raw.customers, raw.orders.where(early), raw.order_items, table)
+        refresh.refresh(spark, raw.customers, raw.orders.where(~early), raw.order_items, table, refresh_id=1)
+        full = cleaning.clean_customers(raw.customers, cleaning.clean_orders(raw.orders, raw.order_items, raw.customers))
+        assert sorted(map(tuple, refresh.read_customers(spark, table).collect())) == sorted(map(tuple, full.collect()))
+    finally:
+        spark.conf.unset("spark.sql.session.timeZone")

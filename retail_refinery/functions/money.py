@@ -27,7 +27,8 @@ def exact_sum(c: Column | str, empty: float | None = 0.0) -> Column:
 
 
 def exact_mean(c: Column | str) -> Column:
-    """Mean of a numeric column computed from an exact decimal sum; null when empty."""
+    """Mean of a numeric column: an exact decimal sum, converted to double once and divided by
+    the count, so the result does not depend on partitioning; null when empty."""
     c = _col(c)
-    total = F.sum(c.try_cast(EXACT_MONEY_TYPE))
-    return F.try_divide(total, F.count(c)).cast("double")
+    total = F.sum(c.try_cast(EXACT_MONEY_TYPE)).cast("double")
+    return F.try_divide(total, F.count(c).cast("double"))

@@ -44,7 +44,7 @@ def xsum(expr: str, empty: str = "0.0") -> str:
 
 def xmean(expr: str) -> str:
     """Mean from an exact decimal sum, as DOUBLE."""
-    return f"CAST(SUM(TRY_CAST({expr} AS DECIMAL(28,6))) / NULLIF(COUNT({expr}), 0) AS DOUBLE)"
+    return f"(CAST(SUM(TRY_CAST({expr} AS DECIMAL(28,6))) AS DOUBLE) / NULLIF(COUNT({expr}), 0))"
 
 
 def days_floor(start: str, end: str) -> str:

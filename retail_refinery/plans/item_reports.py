@@ -393,7 +393,7 @@ def describe_item_amounts_approx_report(spark: SparkSession, tables_dir: str) ->
 
 DESCRIBE_ITEM_AMOUNTS_SQL = "\nUNION ALL\n".join(
     f"""SELECT '{name}' AS column_name, COUNT(v) AS count,
-       CAST(SUM(CAST(v AS DECIMAL(28,6))) / NULLIF(COUNT(v), 0) AS DOUBLE) AS mean, stddev_samp(v) AS std, MIN(v) AS min,
+       CAST(SUM(CAST(v AS DECIMAL(28,6))) AS DOUBLE) / NULLIF(COUNT(v), 0) AS mean, stddev_samp(v) AS std, MIN(v) AS min,
        quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS q50, quantile_cont(v, 0.75) AS q75, MAX(v) AS max
 FROM (SELECT {expr} AS v FROM shop_order_items)"""
     for name, expr in [

@@ -424,7 +424,7 @@ BASKET_SIZE_DISTRIBUTION_SQL = f"""
 WITH {_DISTINCT_TYPED_ORDERS}, {_ITEM_TOTALS_CTE},
 b AS (SELECT COALESCE(t.n, 0) AS num_items, COALESCE(t.total, 0) AS total FROM o LEFT JOIN t ON o.order_id = t.order_id)
 SELECT CAST(num_items AS BIGINT) AS num_items, COUNT(*) AS orders, COUNT(*) / (SELECT COUNT(*) FROM b) AS share,
-       CAST(SUM(total) / COUNT(*) AS DOUBLE) AS mean_total
+       CAST(SUM(total) AS DOUBLE) / COUNT(*) AS mean_total
 FROM b GROUP BY 1
 """
 

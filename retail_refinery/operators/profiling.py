@@ -1,7 +1,7 @@
 """Table profiles: schema, shape, missing values, numeric summaries and previews.
 
 Each profile is one aggregate over the table (a single scan with map-side partial
-aggregation) reshaped into rows with ``stack``; only schema metadata is read on the driver.
+aggregation) reshaped into rows with ``inline``; only schema metadata is read on the driver.
 """
 
 from __future__ import annotations

@@ -43,9 +43,16 @@ def _ingest_batch(table_dir: str):
 
 
 def start_order_file_ingest(
-    spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, max_files_per_trigger: int = 5
+    spark: SparkSession,
+    source_dir: str,
+    table_dir: str,
+    checkpoint_dir: str,
+    max_files_per_trigger: int = 5,
+    every: str | None = None,
 ) -> StreamingQuery:
-    """Start ingesting ``*.csv`` files of ``source_dir`` with an available-now trigger."""
+    """Start ingesting ``*.csv`` files of ``source_dir``: with ``every`` (e.g. ``"1 second"``)
+    the stream keeps watching the folder until stopped; without it, it takes the files present
+    now and stops."""
     files = (
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
@@ -54,12 +61,9 @@ def start_order_file_ingest(
         .load(source_dir)
         .select("path")
     )
-    return (
-        files.writeStream.option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(_ingest_batch(table_dir))
-        .trigger(availableNow=True)
-        .start()
-    )
+    writer = files.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(_ingest_batch(table_dir))
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.start()
 
 
 def run_order_file_ingest(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str) -> None:

@@ -19,7 +19,7 @@ from retail_refinery.plans.cleaning import typed_orders
 from retail_refinery.plans.duckdb_expr import ts, txt
 from retail_refinery.schemas import FEED_COLUMNS, ORDER_COLUMNS, ORDER_TIME_COLUMNS
 from retail_refinery.sources.raw import read_order_feed, read_raw_table
-from retail_refinery.sources.tables import output_root, read_table, write_table
+from retail_refinery.sources.tables import output_root
 
 SNAPSHOT_ORDER = ["exported_at", "export_id"]
 
@@ -122,19 +122,67 @@ def upsert_orders(stored: DataFrame, feed: DataFrame) -> DataFrame:
     return merged.select(*UPSERT_COLUMNS)
 
 
-def run_upsert_orders(spark: SparkSession, stored_path: str, feed: DataFrame, out_path: str) -> DataFrame:
-    """Apply a feed to the stored orders table at ``stored_path`` and write the merged table
-    as a new version at ``out_path`` (a table is never overwritten while it is read)."""
-    write_table(upsert_orders(read_table(spark, stored_path), feed), out_path)
-    return read_table(spark, out_path)
+PARTITION_COLUMN = "purchase_month"
+
+
+def _with_month(df: DataFrame) -> DataFrame:
+    from retail_refinery.functions.time import month_text
+
+    return df.withColumn(PARTITION_COLUMN, month_text("order_purchase_timestamp"))
+
+
+def store_orders(stored: DataFrame, path: str) -> None:
+    """Write typed orders (with ``last_exported_at``) partitioned by purchase month."""
+    if "last_exported_at" not in stored.columns:
+        stored = stored.withColumn("last_exported_at", F.lit(None).cast("timestamp_ntz"))
+    _with_month(stored.select(*UPSERT_COLUMNS)).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(path)
+
+
+def read_stored_orders(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).select(*UPSERT_COLUMNS)
+
+
+def upsert_orders_in_place(spark: SparkSession, path: str, feed: DataFrame) -> None:
+    """Merge a feed into the month-partitioned orders table at ``path``, rewriting only the
+    month partitions that hold an updated order or receive a new one.
+
+    A row stays in the partition it was first stored in (the purchase month at that time), so
+    no row moves between partitions and every rewritten partition gets all its rows back. New
+    snapshots mostly concern recent orders, so a merge touches a few recent months instead of
+    the whole table. Spark stages the rewritten months and swaps them in when the job commits
+    (dynamic partition overwrite), so readers never see a half-merged month."""
+    stored = spark.read.parquet(path)
+    changed_ids = feed.select("order_id").distinct()
+    updates = _with_month(upsert_orders(stored.limit(0).select(*UPSERT_COLUMNS), feed))
+    touched = (
+        stored.join(changed_ids, "order_id", "left_semi")
+        .select(PARTITION_COLUMN)
+        .unionByName(updates.join(stored.select("order_id"), "order_id", "left_anti").select(PARTITION_COLUMN))
+        .distinct()
+    )
+    current = stored.join(touched, stored[PARTITION_COLUMN].eqNullSafe(touched[PARTITION_COLUMN]), "left_semi")
+    placement = current.select("order_id", F.col(PARTITION_COLUMN).alias("_stored_in"))
+    merged = (
+        _with_month(upsert_orders(current.select(*UPSERT_COLUMNS), feed))
+        .join(placement, "order_id", "left")
+        .withColumn(PARTITION_COLUMN, F.coalesce("_stored_in", PARTITION_COLUMN))
+        .drop("_stored_in")
+    )
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(PARTITION_COLUMN)
+        .parquet(path)
+    )
 
 
 def upsert_orders_from_feed_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the typed orders export, then merge the whole change feed into it."""
+    """Store the typed orders export, then merge the whole change feed into it in place."""
     out_dir = out_dir or os.path.join(output_root(spark), "upsert_orders_from_feed")
-    stored = os.path.join(out_dir, "orders_v0")
-    write_table(typed_orders(read_raw_table(spark, tables_dir, "orders")).dropDuplicates(["order_id"]), stored)
-    return run_upsert_orders(spark, stored, read_order_feed(spark, tables_dir), os.path.join(out_dir, "orders_v1"))
+    path = os.path.join(out_dir, "orders")
+    store_orders(typed_orders(read_raw_table(spark, tables_dir, "orders")).dropDuplicates(["order_id"]), path)
+    upsert_orders_in_place(spark, path, read_order_feed(spark, tables_dir))
+    return read_stored_orders(spark, path)
 
 
 UPSERT_ORDERS_FROM_FEED_SQL = f"""

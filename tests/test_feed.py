@@ -68,3 +68,31 @@ def test_upsert_inserts_replaces_and_is_idempotent(spark):
     # An older snapshot applied later never replaces a newer state.
     older = spark.createDataFrame([snapshot(2, 2, "a", "approved")], FEED_SCHEMA)
     assert upsert_orders(once, older).where(F.col("order_id") == "a").first()["order_status"] == "delivered"
+
+
+def test_in_place_upsert_rewrites_touched_months_only(spark, tmp_path):
+    import os
+
+    from retail_refinery.plans.feed_reports import read_stored_orders, store_orders, upsert_orders_in_place
+
+    stored_raw = spark.createDataFrame(
+        [("a", "c1", "created", "2023-01-01 00:00:00", None, None, None, "2023-01-10"),
+         ("z", "c2", "delivered", "2022-12-01 00:00:00", None, None, "2022-12-05", "2022-12-09"),
+         ("n", "c3", "created", None, None, None, None, None)],
+        "order_id string, customer_id string, order_status string, order_purchase_timestamp string, order_approved_at string, "
+        "order_delivered_carrier_date string, order_delivered_customer_date string, order_estimated_delivery_date string",
+    )
+    path = str(tmp_path / "orders")
+    store_orders(typed_orders(stored_raw), path)
+    untouched = sorted(os.listdir(os.path.join(path, "purchase_month=2022-12")))
+    # Invented snapshots: "a" moves on, "b" is new, and "a" later claims another purchase month.
+    moved = snapshot(9, 9, "a", "delivered")
+    moved = moved[:5] + ("2023-02-01 00:00:00",) + moved[6:]
+    feed = spark.createDataFrame(FEED + [moved], FEED_SCHEMA)
+    upsert_orders_in_place(spark, path, feed)
+    upsert_orders_in_place(spark, path, feed)
+    rows = {r["order_id"]: r for r in read_stored_orders(spark, path).collect()}
+    assert sorted(rows) == ["a", "b", "n", "z"]
+    assert rows["a"]["order_status"] == "delivered" and rows["a"]["last_exported_at"] == t(9)
+    assert sorted(os.listdir(os.path.join(path, "purchase_month=2022-12"))) == untouched
+    assert read_stored_orders(spark, path).count() == 4

@@ -132,10 +132,17 @@ def _with_month(df: DataFrame) -> DataFrame:
 
 
 def store_orders(stored: DataFrame, path: str) -> None:
-    """Write typed orders (with ``last_exported_at``) partitioned by purchase month."""
+    """Write typed orders (with ``last_exported_at``) partitioned by purchase month, replacing
+    the whole table whatever the session's partition overwrite mode."""
     if "last_exported_at" not in stored.columns:
         stored = stored.withColumn("last_exported_at", F.lit(None).cast("timestamp_ntz"))
-    _with_month(stored.select(*UPSERT_COLUMNS)).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(path)
+    (
+        _with_month(stored.select(*UPSERT_COLUMNS))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy(PARTITION_COLUMN)
+        .parquet(path)
+    )
 
 
 def read_stored_orders(spark: SparkSession, path: str) -> DataFrame:

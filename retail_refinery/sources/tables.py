@@ -1,8 +1,9 @@
 """Where cleaned tables live, and how they are written and read back.
 
 Outputs go to a shared folder that every executor can reach. It is taken, in order, from an
-explicit argument, the session setting ``spark.retail_refinery.output_dir``, or a
-``retail_refinery`` folder under the session's ``spark.checkpoint.dir``.
+explicit argument, the session setting ``spark.retail_refinery.output_dir``, a
+``retail_refinery`` folder under the session's ``spark.checkpoint.dir``, or one under the
+session's warehouse folder (``spark.sql.warehouse.dir``), where managed tables live.
 """
 
 from __future__ import annotations
@@ -21,9 +22,10 @@ def output_root(spark: SparkSession, output_dir: str | None = None) -> str:
     configured = spark.conf.get(OUTPUT_DIR_SETTING, None)
     if configured:
         return configured
-    checkpoint_dir = spark.conf.get("spark.checkpoint.dir", None)
-    if checkpoint_dir:
-        return os.path.join(checkpoint_dir, "retail_refinery")
+    for setting in ("spark.checkpoint.dir", "spark.sql.warehouse.dir"):
+        base = spark.conf.get(setting, None)
+        if base:
+            return os.path.join(base, "retail_refinery")
     raise ValueError(
         f"No output folder: pass one, or set {OUTPUT_DIR_SETTING} or spark.checkpoint.dir "
         "to a folder shared by the cluster"

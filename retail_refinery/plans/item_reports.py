@@ -255,9 +255,11 @@ def approx_price_quantiles_by_category_report(spark: SparkSession, tables_dir: s
 
 
 def _items_with_order(items: DataFrame, orders: DataFrame, order_cols: list[F.Column]) -> DataFrame:
-    """Typed items inner-joined with one row per order carrying ``order_cols``."""
+    """Typed items with a seller, inner-joined with one row per order carrying ``order_cols``."""
     per_order = distinct_orders(orders).select("order_id", *order_cols)
-    return typed_order_items(items.where(is_present("order_id"))).join(per_order, "order_id", "inner")
+    return typed_order_items(items.where(is_present("order_id") & is_present("seller_id"))).join(
+        per_order, "order_id", "inner"
+    )
 
 
 def shipping_deadline_misses_by_seller(items: DataFrame, orders: DataFrame) -> DataFrame:
@@ -330,8 +332,7 @@ def late_delivery_rate_by_seller(items: DataFrame, orders: DataFrame) -> DataFra
     from retail_refinery.operators.features import with_delivery_delay
 
     links = (
-        typed_order_items(items)
-        .where(F.col("seller_id").isNotNull() & F.col("order_id").isNotNull())
+        typed_order_items(items.where(is_present("seller_id") & is_present("order_id")))
         .select("seller_id", "order_id")
         .distinct()
     )

@@ -258,3 +258,20 @@ UNION ALL SELECT 'customers', COUNT(*), COUNT(*), true FROM shop_customers
 UNION ALL SELECT 'products', n, CASE WHEN ok THEN n ELSE 0 END, ok FROM p
 UNION ALL SELECT 'order_items', n, CASE WHEN bad = 0 THEN n ELSE 0 END, bad = 0 FROM g
 """
+
+
+def run_clean_orders_csv(spark: SparkSession, raw: RawTables, out_dir: str) -> DataFrame:
+    """Clean orders, write them as CSV to ``<out_dir>/orders_csv`` (replacing earlier output)
+    and return the files read back with the cleaned orders schema: times, flags and counts
+    survive the round trip."""
+    from retail_refinery.schemas import CLEAN_ORDER_SCHEMA
+    from retail_refinery.sources.csv import read_csv, write_csv
+
+    path = table_path(out_dir, "orders_csv")
+    write_csv(cleaning.clean_orders(raw.orders, raw.order_items, raw.customers), path)
+    return read_csv(spark, path, schema=CLEAN_ORDER_SCHEMA)
+
+
+def clean_orders_csv_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean the raw orders of ``tables_dir`` into CSV and read the output back."""
+    return run_clean_orders_csv(spark, read_raw_tables(spark, tables_dir), out_dir or default_out_dir(spark, "csv_sink"))

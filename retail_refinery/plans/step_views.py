@@ -16,10 +16,12 @@ from retail_refinery.operators.features import ORDER_PRESENCE_FLAGS, active_flag
 from retail_refinery.operators.lookup import lookup
 from retail_refinery.operators.profiling import describe_numeric, table_shape
 from retail_refinery.operators.quality import check_unique, non_negative_violations
+from retail_refinery.operators.cleaning import fill_defaults
 from retail_refinery.plans.cleaning import (
     clean_orders,
     coerce_product_measures,
     person_of_account,
+    products_null_form,
     typed_order_items,
     typed_orders,
 )
@@ -278,3 +280,37 @@ DESCRIBE_NUMERIC_SQL = "\nUNION ALL\n".join(
 FROM (SELECT {amt(txt(c))} AS v FROM shop_products)"""
     for c in PRODUCT_MEASURE_COLUMNS
 )
+
+
+def product_volume_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product id, the three dimensions after non-positive values are nulled, and the volume
+    (null when a dimension is missing)."""
+    dims = ["product_length_cm", "product_height_cm", "product_width_cm"]
+    return products_null_form(read_raw_table(spark, tables_dir, "products")).select("product_id", *dims, "product_volume_cm3")
+
+
+def _positive(c: str) -> str:
+    return f"(CASE WHEN {amt(txt(c))} > 0 THEN {amt(txt(c))} END)"
+
+
+PRODUCT_VOLUME_SQL = (
+    f"SELECT {txt('product_id')} AS product_id, {_positive('product_length_cm')} AS product_length_cm, "
+    f"{_positive('product_height_cm')} AS product_height_cm, {_positive('product_width_cm')} AS product_width_cm, "
+    f"{_positive('product_length_cm')} * {_positive('product_height_cm')} * {_positive('product_width_cm')} AS product_volume_cm3 "
+    "FROM shop_products"
+)
+
+
+def fill_category_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product id and category, a missing category filled with ``'unknown'``."""
+    products = read_raw_table(spark, tables_dir, "products").select(
+        nullify_missing(F.col("product_id")).alias("product_id"),
+        nullify_missing(F.col("product_category_name")).alias("product_category_name"),
+    )
+    return fill_defaults(products, {"product_category_name": "unknown"})
+
+
+FILL_CATEGORY_SQL = (
+    f"SELECT {txt('product_id')} AS product_id, COALESCE({txt('product_category_name')}, 'unknown') AS product_category_name "
+    "FROM shop_products"
+)

@@ -78,6 +78,9 @@ CASES = {
     "check_non_negative": (S.check_non_negative_view, S.CHECK_NON_NEGATIVE_SQL),
     "value_counts": (S.value_counts_view, S.VALUE_COUNTS_SQL),
     "describe_numeric": (S.describe_numeric_view, S.DESCRIBE_NUMERIC_SQL),
+    "product_volume": (S.product_volume_view, S.PRODUCT_VOLUME_SQL),
+    "fill_category": (S.fill_category_view, S.FILL_CATEGORY_SQL),
+    "csv_sink": (J.clean_orders_csv_job, O.CLEAN_ORDERS_SQL),
 }
 
 # The odd copy repeats product ids, so the product gate must stop those two jobs there.

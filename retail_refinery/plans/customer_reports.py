@@ -329,7 +329,8 @@ def rfm_segments_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dim_customers(cleaned_customers: DataFrame) -> DataFrame:
     """The customer dimension of the star schema: one row per account id.
 
-    ``customer_key`` is a stable 64-bit hash of the account id. Attributes of repeated or
+    The account id is the dimension key: it is unique per row and stable across rebuilds (a
+    64-bit hash would risk collisions at billions of accounts). Attributes of repeated or
     conflicting account rows resolve to the greatest non-null value (the person id chosen the
     same way as in order cleaning); region codes are trimmed and upper-cased and city names
     trimmed and lower-cased for grouping. Lifetime metrics are the person's."""
@@ -350,7 +351,6 @@ def dim_customers(cleaned_customers: DataFrame) -> DataFrame:
     return (
         attrs.join(metrics, "customer_unique_id", "left")
         .select(
-            F.xxhash64("customer_id").alias("customer_key"),
             "customer_id",
             "customer_unique_id",
             "customer_zip_code_prefix",

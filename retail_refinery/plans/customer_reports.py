@@ -381,3 +381,38 @@ __all__ = [
     "repeat_customers",
     "rfm_segments",
 ]
+
+
+def orders_fact(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
+    """The order fact table of the star schema: one row per distinct order id with its
+    customer dimension key (account id), the buyer's person, the buyer's region, normalised
+    status, purchase time and month, item totals and delivery delay.
+
+    Orders are de-duplicated before any join; the region and person lookups collapse the
+    customer table to one row per account first, so no join multiplies orders."""
+    from retail_refinery.functions.text import normalise_status
+    from retail_refinery.functions.time import month_text
+    from retail_refinery.operators.lookup import left_join_on_key
+    from retail_refinery.plans.tables import region_of_account
+
+    cleaned = clean_orders(orders, items, customers).dropDuplicates(["order_id"])
+    with_region = left_join_on_key(cleaned, region_of_account(customers), "customer_id")
+    return with_region.select(
+        "order_id",
+        "customer_id",
+        "customer_unique_id",
+        "customer_state",
+        normalise_status("order_status").alias("order_status"),
+        "order_purchase_timestamp",
+        month_text("order_purchase_timestamp").alias("purchase_month"),
+        "order_total",
+        "total_freight",
+        "num_items",
+        "delayed_days",
+        "order_completed",
+    )
+
+
+def orders_fact_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = read_raw_tables(spark, tables_dir)
+    return orders_fact(raw.orders, raw.order_items, raw.customers)

@@ -504,3 +504,14 @@ SELECT CAST(row_number() OVER (ORDER BY order_purchase_timestamp ASC NULLS LAST,
        order_id, order_purchase_timestamp, order_status, order_total, num_items
 FROM c ORDER BY order_purchase_timestamp ASC NULLS LAST, order_id LIMIT 10
 """
+
+
+ORDERS_FACT_SQL = f"""
+WITH c AS ({CLEAN_ORDERS_SQL}),
+d AS (SELECT DISTINCT * FROM c),
+{_REGION_CTE}
+SELECT d.order_id, d.customer_id, d.customer_unique_id, r.customer_state, lower(trim(d.order_status)) AS order_status,
+       d.order_purchase_timestamp, strftime(d.order_purchase_timestamp, '%Y-%m') AS purchase_month,
+       d.order_total, d.total_freight, d.num_items, d.delayed_days, d.order_completed
+FROM d LEFT JOIN r ON d.customer_id = r.customer_id
+"""

@@ -138,6 +138,7 @@ def store_orders(stored: DataFrame, path: str) -> None:
         stored = stored.withColumn("last_exported_at", F.lit(None).cast("timestamp_ntz"))
     (
         _with_month(stored.select(*UPSERT_COLUMNS))
+        .hint("rebalance", PARTITION_COLUMN)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(PARTITION_COLUMN)
@@ -175,8 +176,11 @@ def upsert_orders_in_place(spark: SparkSession, path: str, feed: DataFrame) -> N
         .withColumn(PARTITION_COLUMN, F.coalesce("_stored_in", PARTITION_COLUMN))
         .drop("_stored_in")
     )
+    # Rebalancing by month lets adaptive execution pack small months into few files and split
+    # a large month over several tasks before the partitioned write.
     (
-        merged.write.mode("overwrite")
+        merged.hint("rebalance", PARTITION_COLUMN)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION_COLUMN)
         .parquet(path)

@@ -454,3 +454,64 @@ SELECT COUNT(*) AS rows,
        COUNT(*) = (SELECT COUNT(*) FROM (SELECT DISTINCT b, a FROM t)) AS passed
 FROM t
 """
+
+
+def dim_products(products: DataFrame, items: DataFrame) -> DataFrame:
+    """The product dimension of the star schema: one row per product id with its category
+    (greatest present text, ``'unknown'`` when none), the cleaned measures and volume
+    (greatest cleaned value when rows of the id disagree, 0 when unknown) and the item
+    ``lines`` and ``revenue`` the product has sold. Items are rolled up per product before the
+    join, so popular products cost one row each."""
+    from retail_refinery.plans.cleaning import clean_products
+    from retail_refinery.schemas import PRODUCT_MEASURE_COLUMNS
+
+    measures = [*PRODUCT_MEASURE_COLUMNS, "product_volume_cm3"]
+    cleaned = (
+        clean_products(products)
+        .where(F.col("product_id").isNotNull())
+        .groupBy("product_id")
+        .agg(*[F.max(c).alias(c) for c in measures])
+    )
+    sold = _per_product(items, present="product_id").select(
+        "product_id",
+        F.col("lines").cast("long").alias("lines"),
+        F.coalesce(F.col("price_dec").cast("double"), F.lit(0.0)).alias("revenue"),
+    )
+    return (
+        cleaned.join(category_of_product(products), "product_id", "left")
+        .join(sold, "product_id", "left")
+        .select(
+            "product_id",
+            "product_category_name",
+            *measures,
+            F.coalesce("lines", F.lit(0).cast("long")).alias("lines"),
+            F.coalesce("revenue", F.lit(0.0)).alias("revenue"),
+        )
+    )
+
+
+def dim_products_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dim_products(read_raw_table(spark, tables_dir, "products"), read_raw_table(spark, tables_dir, "order_items"))
+
+
+def _positive_or_zero(c: str) -> str:
+    return f"COALESCE(CASE WHEN {amt(txt(c))} > 0 THEN {amt(txt(c))} END, 0.0)"
+
+
+_DIMS = ["product_length_cm", "product_height_cm", "product_width_cm"]
+_VOLUME = " * ".join(f"(CASE WHEN {amt(txt(c))} > 0 THEN {amt(txt(c))} END)" for c in _DIMS)
+
+DIM_PRODUCTS_SQL = f"""
+WITH {_CATEGORY_CTE},
+m AS (
+  SELECT {txt('product_id')} AS product_id,
+         {", ".join(f"MAX({_positive_or_zero(c)}) AS {c}" for c in ["product_name_lenght", "product_description_lenght", "product_photos_qty", "product_weight_g", *_DIMS])},
+         MAX(COALESCE({_VOLUME}, 0.0)) AS product_volume_cm3
+  FROM shop_products WHERE {txt('product_id')} IS NOT NULL GROUP BY 1
+),
+s AS (SELECT product_id, COUNT(*) AS lines, {xsum('price')} AS revenue FROM it WHERE product_id IS NOT NULL GROUP BY 1)
+SELECT m.product_id, cat.product_category_name, m.product_name_lenght, m.product_description_lenght, m.product_photos_qty,
+       m.product_weight_g, m.product_length_cm, m.product_height_cm, m.product_width_cm, m.product_volume_cm3,
+       COALESCE(s.lines, 0) AS lines, COALESCE(s.revenue, 0.0) AS revenue
+FROM m LEFT JOIN cat ON m.product_id = cat.product_id LEFT JOIN s ON m.product_id = s.product_id
+"""

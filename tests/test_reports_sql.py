@@ -82,6 +82,7 @@ CASES = {
     "fill_category": (S.fill_category_view, S.FILL_CATEGORY_SQL),
     "csv_sink": (J.clean_orders_csv_job, O.CLEAN_ORDERS_SQL),
     "orders_fact": (C.orders_fact_report, O.ORDERS_FACT_SQL),
+    "dim_products": (I.dim_products_report, I.DIM_PRODUCTS_SQL),
 }
 
 # The odd copy repeats product ids, so the product gate must stop those two jobs there.

@@ -68,11 +68,36 @@ def status_transitions(
     """Per (``from_status``, ``to_status``): ``transitions``, consecutive snapshot pairs of one
     key whose status text differs, and ``orders``, distinct keys with at least one.
 
-    A redelivered copy sorts next to its original with the same status, so it never forms a
-    transition and no separate de-duplication shuffle is needed."""
-    w = Window.partitionBy(key).orderBy(*order_by)
-    pairs = feed.select(key, F.lag(status).over(w).alias("from_status"), F.col(status).alias("to_status"))
-    changed = pairs.where(~F.col("from_status").eqNullSafe(F.col("to_status")) & F.col("from_status").isNotNull())
+    Snapshots are range-partitioned on (key, order), so even a key with a huge share of the
+    feed is spread over many slices. Pairs inside a slice come from ``lag`` over the slice;
+    the first snapshot of a key in a slice is paired with the key's last snapshot in the
+    nearest earlier slice, found from a small per-(slice, key) table. A redelivered copy sorts
+    next to its original with the same status, so it never forms a transition and no separate
+    de-duplication is needed."""
+    order_by = list(order_by)
+    ranged = (
+        feed.select(key, *order_by, status)
+        .repartitionByRange(key, *order_by)
+        .withColumn("_slice", F.spark_partition_id())
+    )
+    inside = Window.partitionBy("_slice", key).orderBy(*order_by)
+    rows = ranged.select(
+        "_slice",
+        key,
+        F.col(status).alias("to_status"),
+        F.lag(status).over(inside).alias("_prev"),
+        (F.row_number().over(inside) == 1).alias("_first"),
+    )
+    position = F.struct(*[F.col(c) for c in order_by])
+    ends = ranged.groupBy("_slice", key).agg(F.max_by(status, position).alias("_last"))
+    earlier = Window.partitionBy(key).orderBy("_slice")
+    ends = ends.select("_slice", key, F.lag("_last").over(earlier).alias("_before"))
+    pairs = rows.join(ends, ["_slice", key]).select(
+        key,
+        F.when(F.col("_first"), F.col("_before")).otherwise(F.col("_prev")).alias("from_status"),
+        "to_status",
+    )
+    changed = pairs.where(F.col("from_status").isNotNull() & ~F.col("from_status").eqNullSafe(F.col("to_status")))
     return changed.groupBy("from_status", "to_status").agg(
         F.count(F.lit(1)).alias("transitions"),
         F.count_distinct(key).alias("orders"),

@@ -96,3 +96,20 @@ def test_in_place_upsert_rewrites_touched_months_only(spark, tmp_path):
     assert rows["a"]["order_status"] == "delivered" and rows["a"]["last_exported_at"] == t(9)
     assert sorted(os.listdir(os.path.join(path, "purchase_month=2022-12"))) == untouched
     assert read_stored_orders(spark, path).count() == 4
+
+
+def test_transitions_stitch_slices_of_a_hot_order(spark):
+    from retail_refinery.operators.snapshots import status_transitions
+
+    # Invented feed: one order with 3000 snapshots cycling through three states, plus copies.
+    states = ["created", "approved", "shipped"]
+    rows = [snapshot(i, i, "hot", states[i % 3]) for i in range(3000)]
+    rows += [snapshot(5000 + i, i, "cold", "created") for i in range(3)]
+    rows += rows[:50]
+    df = spark.createDataFrame(rows, FEED_SCHEMA).repartition(7)
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        got = {(r["from_status"], r["to_status"]): (r["transitions"], r["orders"]) for r in status_transitions(df).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert got == {("created", "approved"): (1000, 1), ("approved", "shipped"): (1000, 1), ("shipped", "created"): (999, 1)}

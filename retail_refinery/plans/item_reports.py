@@ -389,6 +389,7 @@ def describe_item_amounts_report(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def describe_item_amounts_approx_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Item amount statistics with sketch quartiles, for item tables too large to sort."""
     return describe_item_amounts(read_raw_table(spark, tables_dir, "order_items"), exact=False)
 
 

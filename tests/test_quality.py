@@ -95,3 +95,19 @@ def test_header_only_inputs(spark, tmp_path, out_dir):
     assert jobs.run_clean_customers(spark, raw, out_dir).count() == 0
     assert jobs.run_clean_products(spark, raw, out_dir).count() == 0
     assert all(r["passed"] for r in jobs.run_clean_order_items(spark, raw, out_dir).collect())
+
+
+def test_run_cleaning_jobs_is_idempotent(spark, data_root, tmp_path):
+    import os
+
+    tables_dir = os.path.join(data_root, "sf0.001")
+    out = str(tmp_path / "clean")
+    first = sorted(map(tuple, jobs.run_cleaning_jobs(spark, tables_dir, out).collect()))
+    orders_once = sorted(map(tuple, spark.read.parquet(out + "/orders").collect()))
+    second = sorted(map(tuple, jobs.run_cleaning_jobs(spark, tables_dir, out).collect()))
+    assert first == second
+    assert sorted(map(tuple, spark.read.parquet(out + "/orders").collect())) == orders_once
+    report = {r[0]: r for r in first}
+    assert report["orders"][1] == report["orders"][2] and report["orders"][3]
+    # The item gate fails on this sample, so no item table is written.
+    assert not report["order_items"][3] and not os.path.exists(out + "/order_items")

@@ -111,3 +111,15 @@ def test_run_cleaning_jobs_is_idempotent(spark, data_root, tmp_path):
     assert report["orders"][1] == report["orders"][2] and report["orders"][3]
     # The item gate fails on this sample, so no item table is written.
     assert not report["order_items"][3] and not os.path.exists(out + "/order_items")
+
+
+def test_orphan_summary_counts_null_and_lists_ten_smallest(spark):
+    from retail_refinery.operators import orphan_keys, orphan_summary
+
+    child = spark.createDataFrame([(f"k{i:02d}",) for i in range(25)] + [(None,), ("k03",)], "key string")
+    parent = spark.createDataFrame([("k00",), ("k01",)], "key string")
+    row = orphan_summary(orphan_keys(child, parent, "key")).first()
+    assert row["orphan_keys"] == 24  # 23 unmatched keys plus the null key
+    assert row["examples"] == ",".join(f"k{i:02d}" for i in range(2, 12))
+    with_null_parent = parent.union(spark.createDataFrame([(None,)], "key string"))
+    assert orphan_summary(orphan_keys(child, with_null_parent, "key")).first()["orphan_keys"] == 23

@@ -123,3 +123,18 @@ def test_orphan_summary_counts_null_and_lists_ten_smallest(spark):
     assert row["examples"] == ",".join(f"k{i:02d}" for i in range(2, 12))
     with_null_parent = parent.union(spark.createDataFrame([(None,)], "key string"))
     assert orphan_summary(orphan_keys(child, with_null_parent, "key")).first()["orphan_keys"] == 23
+
+
+def test_preview_ranks_nulls_last_then_by_id(spark):
+    import datetime as dt
+
+    from retail_refinery.plans.order_reports import preview_orders
+
+    t = dt.datetime(2023, 1, 1)
+    rows = [("b", t, "x", 1.0, 1), ("a", t, "x", 2.0, 1), ("c", None, "x", 0.0, 0), ("d", t - dt.timedelta(days=1), "x", 3.0, 2)]
+    df = spark.createDataFrame(
+        rows, "order_id string, order_purchase_timestamp timestamp_ntz, order_status string, order_total double, num_items long"
+    )
+    got = [(r["rank"], r["order_id"]) for r in preview_orders(df, 3).orderBy("rank").collect()]
+    assert got == [(1, "d"), (2, "a"), (3, "b")]
+    assert [r["order_id"] for r in preview_orders(df, 10).orderBy("rank").collect()] == ["d", "a", "b", "c"]

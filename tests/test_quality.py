@@ -138,3 +138,19 @@ def test_preview_ranks_nulls_last_then_by_id(spark):
     got = [(r["rank"], r["order_id"]) for r in preview_orders(df, 3).orderBy("rank").collect()]
     assert got == [(1, "d"), (2, "a"), (3, "b")]
     assert [r["order_id"] for r in preview_orders(df, 10).orderBy("rank").collect()] == ["d", "a", "b", "c"]
+
+
+def test_category_lookup_resolution(spark):
+    from retail_refinery.plans.item_reports import category_revenue
+
+    schema = "product_id string, product_category_name string, product_name_lenght string, product_description_lenght string, " \
+        "product_photos_qty string, product_weight_g string, product_length_cm string, product_height_cm string, product_width_cm string"
+    products = spark.createDataFrame(
+        [("p1", "toys", *["1"] * 7), ("p1", "NA", *["1"] * 7), ("p2", "", *["1"] * 7), ("p3", "Toys", *["1"] * 7)], schema
+    )
+    items = spark.createDataFrame(
+        [("1", "o1", pid, "s1", None, "10", "1") for pid in ["p1", "p2", "p3", "p9", None]],
+        "order_item_id string, order_id string, product_id string, seller_id string, shipping_limit_date string, price string, freight_value string",
+    )
+    got = {r["product_category_name"]: (r["lines"], r["revenue"], r["products"]) for r in category_revenue(items, products).collect()}
+    assert got == {"toys": (1, 10.0, 1), "unknown": (1, 10.0, 1), "Toys": (1, 10.0, 1), None: (2, 20.0, 1)}

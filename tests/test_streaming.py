@@ -114,3 +114,17 @@ def test_hourly_status_counts_lateness_bound(spark, tmp_path):
     feed.run_status_counts_hourly(spark, src, table, ckpt)
     got = {r["order_status"] for r in feed.read_status_counts_hourly(spark, table).collect()}
     assert got == {"created", "approved", "late"}
+
+
+def test_change_log_replay_of_a_batch_does_not_duplicate(spark, tmp_path):
+    from retail_refinery.streaming.changelog import batch_writer, read_compacted, read_log
+
+    table = str(tmp_path / "log")
+    write = batch_writer(table)
+    first = spark.createDataFrame([("a", 1), ("b", 1)], "k string, v long")
+    second = spark.createDataFrame([("a", 2)], "k string, v long")
+    write(first, 0)
+    write(second, 1)
+    write(second, 1)  # a replayed micro-batch after a failure
+    assert read_log(spark, table).count() == 3
+    assert sorted(map(tuple, read_compacted(spark, table, ["k"]).collect())) == [("a", 2), ("b", 1)]

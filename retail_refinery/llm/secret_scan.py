@@ -103,7 +103,7 @@ def _spans(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
 @F.arrow_udf(T.StringType())
 def _masked(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for column in texts:
-        yield pa.array([v and mask_text(v) for v in map(pa.Scalar.as_py, column)], pa.string())
+        yield pa.array([v and mask_text(v) for v in column.to_pylist()], pa.string())
 
 
 def mask_text(text: str, mask: str = "[secret]") -> str:

@@ -6,7 +6,8 @@ The join searches a token-group matrix:
 1. Documents with the same set are one entry. The set's hashes are cut into more ranges than
    two linked sets of that size can differ in, so linked sets agree on one range at least.
    Sets that agree with no other set on any range are done: they have no links.
-2. The others are put into groups of similar sets (same smallest hash), of bounded total size.
+2. The others are put into groups of similar sets (those with the same smallest partner), of
+   bounded total size.
 3. Each group keeps the union of its members' tokens. A pair of groups is looked at if members
    agree on as many ranges as linked sets must; a member's overlap with the other group's union bounds its overlap with
    each set in it, and only members whose bound reaches the threshold are compared, all at
@@ -31,8 +32,8 @@ from retail_refinery.llm.components import connected_components
 from retail_refinery.llm.hashing import mix, shingle_sets
 from retail_refinery.llm.storage import checkpointed
 
-#: Tokens that a group of similar sets holds on average at most (a larger set is a group alone).
-GROUP_TOKENS = 1 << 15
+#: Tokens and sets that a group of similar sets holds on average at most (a larger set is alone).
+GROUP_TOKENS, GROUP_SETS = 1 << 16, 1 << 10
 #: Ratio between the largest and smallest set size of a size band.
 BAND_RATIO = Fraction(5, 4)
 
@@ -109,12 +110,9 @@ def _describe(width: int, percent: int | None):
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b, values, bounds in shingle_sets(batch.column("text"), width):
-                smallest = np.zeros(b - a, np.uint64)
-                some = np.diff(bounds) > 0
-                smallest[some] = values[bounds[:-1][some]]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id")[a:b], pa.array(np.diff(bounds)), pa.array(fingerprints(values, bounds)), pa.array(smallest.view(np.int64))],
-                    ["doc_id", "n_shingles", "set_id", "smallest"],
+                    [batch.column("doc_id")[a:b], pa.array(np.diff(bounds)), pa.array(fingerprints(values, bounds))],
+                    ["doc_id", "n_shingles", "set_id"],
                 )
 
     def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -242,6 +240,48 @@ def _links(left: _Group, right: _Group, pairs: np.ndarray, same: bool) -> pa.Rec
     )
 
 
+def _shared_ranges(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Signatures that several sets have: ``signature``, ``set_id``, ``least`` and ``hub``, the
+    smallest of these sets."""
+    rows = docs.mapInArrow(_describe(width, percent), "signature long, set_id long, least int")
+    same = Window.partitionBy("signature").orderBy("set_id")
+    return (
+        rows.withColumns({"before": F.lag("set_id").over(same), "after": F.lead("set_id").over(same), "hub": F.first("set_id").over(same)})
+        .where("before <> set_id or after <> set_id")
+        .select("signature", "set_id", "least", "hub")
+    )
+
+
+def _grouped(classes: DataFrame, shared: DataFrame) -> DataFrame:
+    """Give every set that shares a signature a group. Sets with the same smallest partner are
+    similar; they are one group, or as many as bounded groups need."""
+    hubs = shared.groupBy("set_id").agg(F.min("least").alias("least"), F.min("hub").alias("hub"))
+    searched = classes.join(hubs, "set_id")
+    parts = searched.groupBy("hub").agg(
+        F.greatest(F.ceil(F.sum("n_shingles") / GROUP_TOKENS), F.ceil(F.count("*") / GROUP_SETS)).alias("parts")
+    )
+    group = F.xxhash64("hub", F.pmod(F.xxhash64("set_id"), "parts")).alias("group_id")
+    return searched.join(parts, "hub").select("doc_id", "set_id", "copies", "least", group)
+
+
+def _group_pairs(shared: DataFrame, grouped: DataFrame) -> DataFrame:
+    """Groups whose members agree on as many ranges as linked sets must, and groups with
+    themselves if they have several members: ``group_id`` and ``other_id``."""
+    matrix = shared.join(grouped.select("set_id", "group_id"), "set_id").select("signature", "group_id").distinct()
+    other = matrix.withColumnRenamed("group_id", "other_id")
+    agreed = matrix.join(other, "signature").where("group_id < other_id").groupBy("group_id", "other_id").agg(F.count("*").alias("agreed"))
+    least = grouped.groupBy("group_id").agg(F.min("least").alias("least"))
+    pairs = (
+        agreed.join(least, "group_id")
+        .where("agreed >= least")
+        .join(least.select(F.col("group_id").alias("other_id"), F.col("least").alias("other_least")), "other_id")
+        .where("agreed >= other_least")
+        .select("group_id", "other_id")
+    )
+    crowded = grouped.groupBy("group_id").agg(F.count("*").alias("members")).where("members > 1")
+    return pairs.union(crowded.select("group_id", "group_id"))
+
+
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Link documents whose sets of ``width``-word shingles have a Jaccard similarity of
     ``percent`` / 100 or more, and return one row per document: ``doc_id``, ``n_shingles`` (the
@@ -253,25 +293,12 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     without doc_id are left out; rows that repeat a doc_id each keep their row.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text")).where("doc_id is not null")
-    sets = docs.mapInArrow(_describe(width, None), "doc_id long, n_shingles long, set_id long, smallest long").transform(checkpointed)
-    rows = docs.mapInArrow(_describe(width, percent), "signature long, set_id long, least int")
-    same = Window.partitionBy("signature").orderBy("set_id")
-    shared = (
-        rows.withColumns({"before": F.lag("set_id").over(same), "after": F.lead("set_id").over(same)})
-        .where("before <> set_id or after <> set_id")
-        .select("signature", "set_id", "least")
-        .transform(checkpointed)
-    )
+    sets = docs.mapInArrow(_describe(width, None), "doc_id long, n_shingles long, set_id long").transform(checkpointed)
     classes = (
-        sets.where("n_shingles > 0")
-        .groupBy("set_id")
-        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("n_shingles").alias("n"), F.first("smallest").alias("smallest"))
+        sets.where("n_shingles > 0").groupBy("set_id", "n_shingles").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     )
-    searched = classes.join(shared.groupBy("set_id").agg(F.min("least").alias("least")), "set_id")
-    parts = searched.groupBy("smallest").agg(F.ceil(F.sum("n") / GROUP_TOKENS).alias("parts"))
-    grouped = searched.join(parts, "smallest").select(
-        "doc_id", "set_id", "copies", "least", F.xxhash64("smallest", F.pmod(F.xxhash64("set_id"), "parts")).alias("group_id")
-    ).transform(checkpointed)
+    shared = _shared_ranges(docs, width, percent).transform(checkpointed)
+    grouped = _grouped(classes, shared).transform(checkpointed)
     groups = (
         docs.join(grouped, "doc_id")
         .select("text", "set_id", "copies", "group_id")
@@ -279,29 +306,16 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
         .groupBy("group_id")
         .agg(F.collect_list(F.struct("set_id", "copies", "tokens")).alias("members"))
     )
-    matrix = shared.join(grouped.select("set_id", "group_id"), "set_id").select("signature", "group_id").distinct()
-    other = matrix.withColumnRenamed("group_id", "other_id")
-    agreed = matrix.join(other, "signature").where("group_id < other_id").groupBy("group_id", "other_id").agg(F.count("*").alias("agreed"))
-    least = grouped.groupBy("group_id").agg(F.min("least").alias("least"))
-    pairs = (
-        agreed.join(least, "group_id")
-        .where("agreed >= least")
-        .join(least.select(F.col("group_id").alias("other_id"), F.col("least").alias("other_least")), "other_id")
-        .where("agreed >= other_least")
-        .select("group_id", "other_id")
-    )
-    crowded = grouped.groupBy("group_id").agg(F.count("*").alias("members")).where("members > 1")
-    pairs = pairs.union(crowded.select("group_id", "group_id"))
     links = (
-        pairs.join(groups.withColumnRenamed("members", "left"), "group_id")
+        _group_pairs(shared, grouped)
+        .join(groups.withColumnRenamed("members", "left"), "group_id")
         .join(groups.select(F.col("group_id").alias("other_id"), F.col("members").alias("right")), "other_id")
         .select("left", "right", F.expr("group_id = other_id").alias("same"))
         .mapInArrow(_compare(percent), "set_id long, leads_to long, links long")
         .transform(checkpointed)
     )
     roots = connected_components(links.select(F.col("set_id").alias("a"), F.col("leads_to").alias("b")))
-    members = classes.select("set_id", "doc_id", "copies").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
-    members = members.withColumn("root", F.coalesce("root", "set_id"))
+    members = classes.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     smallest = members.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     counted = links.groupBy("set_id").agg(F.sum("links").alias("links"))
     found = members.join(smallest, "root").join(counted, "set_id", "left").select(

@@ -14,6 +14,8 @@ from retail_refinery.llm.storage import checkpointed
 
 #: Vectors that are compared with as many others at once.
 BLOCK = 2048
+#: Blocks of vectors that meet a block of queries in one task on average.
+LANE = 4
 #: Parts that the components are dealt into, each with its own score list.
 PARTS = 4
 
@@ -119,10 +121,12 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, scale: int
     )
     queries = _blocks(rows.where(is_query), "query_block").withColumnRenamed("rows", "queries").transform(checkpointed)
     others = _blocks(rows, "block").transform(checkpointed)
-    numbers = F.array(*[F.lit(r[0]) for r in queries.select("query_block").collect()]) if queries.count() else F.array().cast("array<bigint>")
-    dealt = others.withColumn("query_block", F.explode(numbers))
+    n_queries, n_lanes = queries.agg(F.coalesce(F.max("query_block"), F.lit(0))).first()[0] + 1, others.count() // LANE + 1
+    # Every block of vectors meets every block of queries; lanes spread these pairs over tasks.
+    lanes = F.sequence(F.lit(0), F.lit(n_lanes - 1))
+    dealt = others.select("rows", F.pmod("block", F.lit(n_lanes)).cast("int").alias("lane"), F.explode(F.sequence(F.lit(0), F.lit(n_queries - 1))).alias("query_block"))
     cutoffs = (
-        dealt.join(queries, "query_block").select("queries", "rows")
+        dealt.join(queries.withColumn("lane", F.explode(lanes)), ["query_block", "lane"]).select("queries", "rows")
         .mapInArrow(_cutoffs(k), "query_id long, cutoff long")
         .groupBy("query_id").agg(F.max("cutoff").alias("cutoff"))
     )
@@ -132,7 +136,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, scale: int
         .groupBy("query_block").agg(F.map_from_entries(F.collect_list(F.struct("query_id", "cutoff"))).alias("cutoffs"))
     )
     found = (
-        dealt.join(queries.join(known, "query_block", "left"), "query_block").select("queries", "cutoffs", "rows")
+        dealt.join(queries.join(known, "query_block", "left").withColumn("lane", F.explode(lanes)), ["query_block", "lane"])
+        .select("queries", "cutoffs", "rows")
         .mapInArrow(_resolve(k), "query_id long, vec_id long, score long")
     )
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

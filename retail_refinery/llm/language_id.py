@@ -131,19 +131,21 @@ def learn_languages(labelled: DataFrame) -> ByteNetwork:
     language or text are not used; without any, the network knows no language.
     """
     known = labelled.where("doc_id is not null and lang is not null and length(text) > 0")
-    counts = known.groupBy("lang").agg(F.count("*").alias("documents"))
-    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) * F.col("documents") < (SAMPLE_DOCUMENTS << 20)
-    sample = known.join(counts, "lang").where(chosen).select("doc_id", "lang", "text")
+    counts = known.groupBy("lang").count().collect()  # a row for each class of the network
+    if not counts:
+        return ByteNetwork([])
+    documents = F.create_map(*[F.lit(x) for row in counts for x in row])[F.col("lang")]
+    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) * documents < (SAMPLE_DOCUMENTS << 20)
+    sample = known.where(chosen).select("doc_id", "lang", "text")
     some = sample.mapInArrow(_spread_windows, "doc_id long, lang string, text binary").toPandas()
     some = some.sort_values(["doc_id", "lang", "text"])
     languages = sorted(some["lang"].unique())
     network = ByteNetwork(languages)
-    if languages:
-        symbols = SYMBOL[np.frombuffer(b"".join(some["text"]), np.uint8)].reshape(-1, WINDOW)
-        labels = np.searchsorted(languages, some["lang"].to_numpy())
-        share = np.bincount(labels)
-        order = np.concatenate([np.resize(np.flatnonzero(labels == k), share.max()) for k in range(len(languages))])
-        network.fit(symbols[order], labels[order])
+    symbols = SYMBOL[np.frombuffer(b"".join(some["text"]), np.uint8)].reshape(-1, WINDOW)
+    labels = np.searchsorted(languages, some["lang"].to_numpy())
+    share = np.bincount(labels)
+    order = np.concatenate([np.resize(np.flatnonzero(labels == k), share.max()) for k in range(len(languages))])
+    network.fit(symbols[order], labels[order])
     return network
 
 

@@ -21,8 +21,6 @@ SAMPLE_DOCUMENTS = 8_000
 #: Standard errors by which a grade's number of documents with a feature must be off the expected
 #: number for the feature to get a weight; others only memorise single documents.
 CLEAR = 7.0
-#: Step size for texts of length 1 in feature space.
-RATE = 48.0
 
 
 def features(raw: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -75,7 +73,13 @@ class OrdinalModel:
         place, weight, row = place[clear], weight[clear], row[clear]
         share = 1 / np.maximum(np.bincount(grades, minlength=top + 1), 1)
         each = share[grades] / share[grades].sum()
-        length = np.bincount(row, weights=weight.astype(float) ** 2, minlength=rows).max(initial=1)
+        # The likelihood's greatest curvature, by power iteration, sets the largest stable step.
+        direction = np.ones(PLACES)
+        for _ in range(12):
+            direction /= np.linalg.norm(direction) + 1e-12
+            along = np.bincount(row, weights=direction[place] * weight, minlength=rows)
+            direction = np.bincount(place, weights=(each * along)[row] * weight, minlength=PLACES)
+        rate = 3 / (0.5 * (np.linalg.norm(direction) + 1))
         moved, moved_thresholds = np.zeros(PLACES), np.zeros(top)
         for _ in range(steps):
             above = np.concatenate([np.ones((rows, 1)), self.tails(place, weight, row, rows), np.zeros((rows, 1))], axis=1)
@@ -85,8 +89,8 @@ class OrdinalModel:
             chance = np.maximum(low - high, 1e-9)
             down = np.bincount(grades, weights=each * low * (1 - low) / chance, minlength=top + 1)[1:]
             up = np.bincount(grades, weights=each * high * (1 - high) / chance, minlength=top + 1)[:-1]
-            moved = 0.95 * moved - RATE / length * gradient
-            moved_thresholds = 0.95 * moved_thresholds - RATE / length * (down - up)
+            moved = 0.95 * moved - rate * gradient
+            moved_thresholds = 0.95 * moved_thresholds - rate * (down - up)
             self.weights += moved.astype(np.float32)
             self.thresholds = np.maximum.accumulate(self.thresholds + moved_thresholds + np.arange(top) * 1e-6)
 

@@ -290,8 +290,11 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
 
     Words are runs of anything but white space, with A-Z in lower case. A text of fewer words is
     one shingle. A null text or one without words has none and is linked with nothing. Rows
-    without doc_id are left out; rows that repeat a doc_id each keep their row.
+    without doc_id are left out; rows that repeat a doc_id each keep their row. ``percent`` must
+    be from 70 to 100: less similar sets agree on too few ranges to be found this way.
     """
+    if not 70 <= percent <= 100:
+        raise ValueError("percent must be from 70 to 100")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text")).where("doc_id is not null")
     sets = docs.mapInArrow(_describe(width, None), "doc_id long, n_shingles long, set_id long").transform(checkpointed)
     classes = (

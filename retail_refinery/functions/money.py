@@ -2,7 +2,8 @@
 
 Double sums depend on the order rows are added in, so the same data summed under another
 partitioning gives different last digits. Money is therefore summed as a decimal with six
-places and only converted to double at the end; infinite or out-of-range values are skipped.
+places and only converted to double at the end. What such a decimal can't hold (further places,
+or an amount of 1e22 and more) is summed beside it as a double. Infinite values are skipped.
 """
 
 from __future__ import annotations
@@ -17,12 +18,21 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _total(c: Column) -> Column:
+    """Exact sum plus the double sum of what the exact type leaves over; null without values."""
+    value = c.cast("double")
+    value = F.when(F.abs(value) < float("inf"), value)
+    exact = value.try_cast(EXACT_MONEY_TYPE)
+    rest = value - F.coalesce(exact.cast("double"), F.lit(0.0))
+    return F.coalesce(F.sum(exact).cast("double"), F.when(F.count(value) > 0, F.lit(0.0))) + F.sum(rest)
+
+
 def exact_sum(c: Column | str, empty: float | None = 0.0) -> Column:
     """Sum of a double column as exact decimal arithmetic, returned as double.
 
     Nulls are skipped; ``empty`` is returned when no value is summed (0.0 by default, or
     ``None`` to keep SQL's null)."""
-    total = F.sum(_col(c).try_cast(EXACT_MONEY_TYPE)).cast("double")
+    total = _total(_col(c))
     return total if empty is None else F.coalesce(total, F.lit(float(empty)))
 
 
@@ -30,5 +40,5 @@ def exact_mean(c: Column | str) -> Column:
     """Mean of a numeric column: an exact decimal sum, converted to double once and divided by
     the count, so the result does not depend on partitioning; null when empty."""
     c = _col(c)
-    total = F.sum(c.try_cast(EXACT_MONEY_TYPE)).cast("double")
-    return F.try_divide(total, F.count(c).cast("double"))
+    finite = F.when(F.abs(c.cast("double")) < float("inf"), c)
+    return F.try_divide(_total(c), F.count(finite).cast("double"))

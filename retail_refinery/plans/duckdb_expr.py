@@ -12,8 +12,8 @@ from retail_refinery.functions.parse import DECIMAL_TEXT_PATTERN, TIMESTAMP_TEXT
 from retail_refinery.functions.text import MISSING_TOKENS
 
 _TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
-_TS = TIMESTAMP_TEXT_PATTERN.strip("^$")
-_DEC = DECIMAL_TEXT_PATTERN.strip("^$")
+_TS = TIMESTAMP_TEXT_PATTERN.removeprefix("^").removesuffix(r"\z")
+_DEC = DECIMAL_TEXT_PATTERN.removeprefix("^").removesuffix(r"\z")
 
 
 def txt(c: str) -> str:

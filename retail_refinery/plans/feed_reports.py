@@ -169,12 +169,13 @@ def upsert_orders_in_place(spark: SparkSession, path: str, feed: DataFrame) -> N
         .distinct()
     )
     current = stored.join(touched, stored[PARTITION_COLUMN].eqNullSafe(touched[PARTITION_COLUMN]), "left_semi")
-    placement = current.select("order_id", F.col(PARTITION_COLUMN).alias("_stored_in"))
+    # Orders stored without a purchase month have a partition too, and stay in it.
+    placement = current.select("order_id", F.col(PARTITION_COLUMN).alias("_stored_in"), F.lit(True).alias("_stored"))
     merged = (
         _with_month(upsert_orders(current.select(*UPSERT_COLUMNS), feed))
         .join(placement, "order_id", "left")
-        .withColumn(PARTITION_COLUMN, F.coalesce("_stored_in", PARTITION_COLUMN))
-        .drop("_stored_in")
+        .withColumn(PARTITION_COLUMN, F.when(F.col("_stored"), F.col("_stored_in")).otherwise(F.col(PARTITION_COLUMN)))
+        .drop("_stored_in", "_stored")
     )
     # Rebalancing by month lets adaptive execution pack small months into few files and split
     # a large month over several tasks before the partitioned write.

@@ -74,7 +74,7 @@ def top_sellers_by_revenue(items: DataFrame, n: int = 10) -> DataFrame:
         "rank",
         "seller_id",
         F.col("revenue_dec").cast("double").alias("revenue"),
-        F.try_divide(F.col("revenue_dec"), total).cast("double").alias("share"),
+        F.try_divide(F.col("revenue_dec").cast("double"), total.cast("double")).alias("share"),
     )
 
 
@@ -166,9 +166,8 @@ def freight_share_by_category(items: DataFrame, products: DataFrame) -> DataFram
         "lines",
         F.col("p").cast("double").alias("price_sum"),
         F.col("f").cast("double").alias("freight_sum"),
-        F.try_divide(F.col("f"), F.when((F.col("p") + F.col("f")) != 0, F.col("p") + F.col("f")))
-        .cast("double")
-        .alias("freight_share"),
+        # Dividing the decimals would keep six places only.
+        F.try_divide(F.col("f").cast("double"), (F.col("p") + F.col("f")).cast("double")).alias("freight_share"),
     )
 
 

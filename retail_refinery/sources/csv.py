@@ -85,8 +85,8 @@ def write_csv(df: DataFrame, path: str) -> None:
     columns = []
     for field in df.schema.fields:
         if isinstance(field.dataType, TimestampNTZType):
-            text = F.date_format(F.col(field.name), "yyyy-MM-dd HH:mm:ss.SSSSSS")
-            columns.append(F.regexp_replace(text, r"\.0+$", "").alias(field.name))
+            # A plain cast keeps the local time; formatting would pass through the session's zone.
+            columns.append(F.col(field.name).cast("string").alias(field.name))
         else:
             columns.append(F.col(field.name))
     (

@@ -1,9 +1,9 @@
 """Where cleaned tables live, and how they are written and read back.
 
 Outputs go to a shared folder that every executor can reach. It is taken, in order, from an
-explicit argument, the session setting ``spark.retail_refinery.output_dir``, a
-``retail_refinery`` folder under the session's ``spark.checkpoint.dir``, or one under the
-session's warehouse folder (``spark.sql.warehouse.dir``), where managed tables live.
+explicit argument, the session setting ``spark.retail_refinery.output_dir``, or a
+``retail_refinery`` folder under the session's ``spark.checkpoint.dir``. Without any of them
+there is no output folder: a default could be local to one machine.
 """
 
 from __future__ import annotations
@@ -22,10 +22,9 @@ def output_root(spark: SparkSession, output_dir: str | None = None) -> str:
     configured = spark.conf.get(OUTPUT_DIR_SETTING, None)
     if configured:
         return configured
-    for setting in ("spark.checkpoint.dir", "spark.sql.warehouse.dir"):
-        base = spark.conf.get(setting, None)
-        if base:
-            return os.path.join(base, "retail_refinery")
+    shared = spark.conf.get("spark.checkpoint.dir", None)
+    if shared:
+        return os.path.join(shared, "retail_refinery")
     raise ValueError(
         f"No output folder: pass one, or set {OUTPUT_DIR_SETTING} or spark.checkpoint.dir "
         "to a folder shared by the cluster"
@@ -33,8 +32,8 @@ def output_root(spark: SparkSession, output_dir: str | None = None) -> str:
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write ``df`` to ``path``, replacing earlier output. Spark commits the job atomically, so
-    a failed or retried write never leaves a half-written table behind."""
+    """Write ``df`` to ``path``, replacing earlier output. Retried tasks don't double rows.
+    The earlier table is deleted first, so a job that fails while writing leaves none."""
     df.write.mode("overwrite").format(fmt).save(path)
 
 

@@ -27,11 +27,11 @@ time_text = st.builds(
 
 
 def python_amount(text):
-    return float(text) if re.fullmatch(DECIMAL_TEXT_PATTERN.strip("^$"), text) else None
+    return float(text) if re.fullmatch(DECIMAL_TEXT_PATTERN.removesuffix(r"\z"), text) else None
 
 
 def python_time(text):
-    if not re.fullmatch(TIMESTAMP_TEXT_PATTERN.strip("^$"), text):
+    if not re.fullmatch(TIMESTAMP_TEXT_PATTERN.removesuffix(r"\z"), text):
         return None
     try:
         return dt.datetime.fromisoformat(text.replace("T", " ")) if len(text) > 10 else dt.datetime.fromisoformat(text + " 00:00:00")

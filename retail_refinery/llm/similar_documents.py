@@ -261,25 +261,24 @@ def _grouped(classes: DataFrame, shared: DataFrame) -> DataFrame:
         F.greatest(F.ceil(F.sum("n_shingles") / GROUP_TOKENS), F.ceil(F.count("*") / GROUP_SETS)).alias("parts")
     )
     group = F.xxhash64("hub", F.pmod(F.xxhash64("set_id"), "parts")).alias("group_id")
-    return searched.join(parts, "hub").select("doc_id", "set_id", "copies", "least", group)
+    return searched.join(parts, "hub").select("doc_id", "set_id", "copies", "n_shingles", "least", group)
 
 
 def _group_pairs(shared: DataFrame, grouped: DataFrame) -> DataFrame:
-    """Groups whose members agree on as many ranges as linked sets must, and groups with
-    themselves if they have several members: ``group_id`` and ``other_id``."""
+    """Pairs of groups whose members agree on as many ranges as linked sets must: ``group_id``,
+    the group with fewer tokens, and ``other_id``."""
     matrix = shared.join(grouped.select("set_id", "group_id"), "set_id").select("signature", "group_id").distinct()
     other = matrix.withColumnRenamed("group_id", "other_id")
     agreed = matrix.join(other, "signature").where("group_id < other_id").groupBy("group_id", "other_id").agg(F.count("*").alias("agreed"))
-    least = grouped.groupBy("group_id").agg(F.min("least").alias("least"))
-    pairs = (
+    least = grouped.groupBy("group_id").agg(F.min("least").alias("least"), F.sum("n_shingles").alias("tokens"))
+    swapped = F.col("tokens") > F.col("other_tokens")
+    return (
         agreed.join(least, "group_id")
         .where("agreed >= least")
-        .join(least.select(F.col("group_id").alias("other_id"), F.col("least").alias("other_least")), "other_id")
+        .join(least.select(F.col("group_id").alias("other_id"), F.col("least").alias("other_least"), F.col("tokens").alias("other_tokens")), "other_id")
         .where("agreed >= other_least")
-        .select("group_id", "other_id")
+        .select(F.when(swapped, F.col("other_id")).otherwise(F.col("group_id")).alias("group_id"), F.when(swapped, F.col("group_id")).otherwise(F.col("other_id")).alias("other_id"))
     )
-    crowded = grouped.groupBy("group_id").agg(F.count("*").alias("members")).where("members > 1")
-    return pairs.union(crowded.select("group_id", "group_id"))
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -309,14 +308,16 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
         .groupBy("group_id")
         .agg(F.collect_list(F.struct("set_id", "copies", "tokens")).alias("members"))
     )
-    links = (
+    pairs = (
         _group_pairs(shared, grouped)
         .join(groups.withColumnRenamed("members", "left"), "group_id")
         .join(groups.select(F.col("group_id").alias("other_id"), F.col("members").alias("right")), "other_id")
-        .select("left", "right", F.expr("group_id = other_id").alias("same"))
-        .mapInArrow(_compare(percent), "set_id long, leads_to long, links long")
-        .transform(checkpointed)
+        .select("left", "right", F.lit(False).alias("same"))
     )
+    # A group's members are compared with each other where they are, without moving them again.
+    alone = groups.where(F.size("members") > 1).select(F.col("members").alias("left"), F.lit(None).alias("right"), F.lit(True).alias("same"))
+    compared = [x.mapInArrow(_compare(percent), "set_id long, leads_to long, links long") for x in (pairs, alone)]
+    links = compared[0].union(compared[1]).transform(checkpointed)
     roots = connected_components(links.select(F.col("set_id").alias("a"), F.col("leads_to").alias("b")))
     members = classes.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     smallest = members.groupBy("root").agg(F.min("doc_id").alias("component_id"))

@@ -132,27 +132,20 @@ def _describe(width: int, percent: int | None):
     return sets if percent is None else signatures
 
 
-def _tokens(width: int):
-    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            wanted = batch.column("set_id").to_numpy()
-            for a, b, values, bounds in shingle_sets(batch.column("text"), width):
-                right = np.flatnonzero(fingerprints(values, bounds) == wanted[a:b])
-                packed = pa.array([values[bounds[i] : bounds[i + 1]].tobytes() for i in right], pa.binary())
-                taken = [batch.column(c)[a:b].take(pa.array(right)) for c in ("set_id", "copies", "group_id")]
-                yield pa.RecordBatch.from_arrays([*taken, packed], ["set_id", "copies", "group_id", "tokens"])
-
-    return tokens
-
-
 class _Group:
     """Members of a group, their tokens, and the sorted union of these."""
 
-    def __init__(self, members: list[dict]) -> None:
-        members = list({m["set_id"]: m for m in members}.values())
-        self.ids = np.array([m["set_id"] for m in members], np.int64)
-        self.copies = np.array([m["copies"] for m in members], np.int64)
-        sets = [np.frombuffer(m["tokens"], np.uint64) for m in members]
+    def __init__(self, members: pa.StructArray, width: int) -> None:
+        ids, copies = (members.field(c).to_numpy() for c in ("set_id", "copies"))
+        rows, sets = [], []
+        for a, _, values, bounds in shingle_sets(members.field("text"), width):
+            for i, mark in enumerate(fingerprints(values, bounds)):
+                if mark == ids[a + i]:  # rows that repeat a doc_id can have another text
+                    rows.append(a + i)
+                    sets.append(values[bounds[i] : bounds[i + 1]])
+        first = np.unique(ids[rows], return_index=True)[1]
+        rows, sets = np.array(rows)[first], [sets[i] for i in first]
+        self.ids, self.copies = ids[rows], copies[rows]
         self.size = np.array([len(s) for s in sets])
         self.tokens = np.concatenate(sets)
         self.owner = np.repeat(np.arange(len(sets)), self.size)
@@ -199,13 +192,13 @@ def _matrix(group: _Group, hit: np.ndarray, place: np.ndarray, rows: np.ndarray,
     return out
 
 
-def _compare(percent: int):
+def _compare(width: int, percent: int):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
-                left = _Group(batch.column("left")[i].as_py())
+                left = _Group(batch.column("left")[i].values, width)
                 same = batch.column("same")[i].as_py()
-                right = left if same else _Group(batch.column("right")[i].as_py())
+                right = left if same else _Group(batch.column("right")[i].values, width)
                 pairs = linked(left, right, percent)
                 if same:
                     pairs = pairs[pairs[:, 0] != pairs[:, 1]]
@@ -301,13 +294,8 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     )
     shared = _shared_ranges(docs, width, percent).transform(checkpointed)
     grouped = _grouped(classes, shared).transform(checkpointed)
-    groups = (
-        docs.join(grouped, "doc_id")
-        .select("text", "set_id", "copies", "group_id")
-        .mapInArrow(_tokens(width), "set_id long, copies long, group_id long, tokens binary")
-        .groupBy("group_id")
-        .agg(F.collect_list(F.struct("set_id", "copies", "tokens")).alias("members"))
-    )
+    # Texts compress to a third of the size of their tokens, so groups carry these.
+    groups = docs.join(grouped, "doc_id").groupBy("group_id").agg(F.collect_list(F.struct("set_id", "copies", "text")).alias("members"))
     pairs = (
         _group_pairs(shared, grouped)
         .join(groups.withColumnRenamed("members", "left"), "group_id")
@@ -316,7 +304,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     )
     # A group's members are compared with each other where they are, without moving them again.
     alone = groups.where(F.size("members") > 1).select(F.col("members").alias("left"), F.lit(None).alias("right"), F.lit(True).alias("same"))
-    compared = [x.mapInArrow(_compare(percent), "set_id long, leads_to long, links long") for x in (pairs, alone)]
+    compared = [x.mapInArrow(_compare(width, percent), "set_id long, leads_to long, links long") for x in (pairs, alone)]
     links = compared[0].union(compared[1]).transform(checkpointed)
     roots = connected_components(links.select(F.col("set_id").alias("a"), F.col("leads_to").alias("b")))
     members = classes.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))

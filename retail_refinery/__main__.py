@@ -3,8 +3,8 @@
     python -m retail_refinery clean --tables /data/raw --out /data/clean
     python -m retail_refinery report seller_sales --tables /data/raw --out /data/reports
 
-``clean`` runs the four cleaning jobs and prints their run report. ``report`` writes one
-report as Parquet to ``<out>/<name>``. Spark settings come from ``spark-submit`` or the
+``clean`` runs the four cleaning jobs and prints their run report; it exits with an error if a
+table fails its checks. ``report`` writes one report as Parquet to ``<out>/<name>``. Spark settings come from ``spark-submit`` or the
 environment as usual.
 """
 
@@ -44,7 +44,10 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = SparkSession.builder.appName(f"retail_refinery {args.command}").getOrCreate()
     if args.command == "clean":
-        jobs.cleaning_jobs_report(spark, args.tables, args.out).show(truncate=False)
+        report = jobs.cleaning_jobs_report(spark, args.tables, args.out)
+        report.show(truncate=False)
+        if not report.where("not gates_passed").isEmpty():
+            raise SystemExit("A table failed its checks and was not written")
     else:
         path = os.path.join(args.out, args.name)
         _reports()[args.name](spark, args.tables).write.mode("overwrite").parquet(path)

@@ -18,7 +18,6 @@ from retail_refinery.functions.parse import (
 from retail_refinery.functions.time import (
     elapsed_days_floor,
     elapsed_seconds,
-    fractional_days,
     month_text,
 )
 from retail_refinery.functions.money import EXACT_MONEY_TYPE, exact_mean, exact_sum
@@ -37,7 +36,6 @@ __all__ = [
     "parse_timestamp",
     "elapsed_days_floor",
     "elapsed_seconds",
-    "fractional_days",
     "month_text",
     "EXACT_MONEY_TYPE",
     "exact_mean",

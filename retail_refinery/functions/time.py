@@ -23,11 +23,6 @@ def elapsed_days_floor(start: Column | str, end: Column | str) -> Column:
     return F.floor(elapsed_seconds(start, end) / F.lit(SECONDS_PER_DAY)).cast("long")
 
 
-def fractional_days(start: Column | str, end: Column | str) -> Column:
-    """``end - start`` in days as a double, fractions kept."""
-    return (elapsed_seconds(start, end) / F.lit(SECONDS_PER_DAY)).cast("double")
-
-
 def month_text(ts: Column | str) -> Column:
     """Calendar month of a zone-less timestamp as ``YYYY-MM``."""
     ts = _col(ts)

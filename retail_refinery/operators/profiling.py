@@ -15,15 +15,6 @@ from retail_refinery.functions.money import exact_mean
 from retail_refinery.operators.quantiles import exact_quantiles
 
 
-def _unpivot(df: DataFrame, ids: list[str], rows: list[tuple[str, list[str]]], names: list[str]) -> DataFrame:
-    """Turn one wide row into one row per entry of ``rows``: (label, [column, ...])."""
-    structs = [
-        F.struct(F.lit(label).alias(ids[0]), *[F.col(c).alias(n) for c, n in zip(cols, names)])
-        for label, cols in rows
-    ]
-    return df.select(F.inline(F.array(*structs)))
-
-
 def column_info(df: DataFrame) -> DataFrame:
     """Per column: 1-based ``position``, ``column_name``, ``data_type`` (Spark SQL name) and
     ``non_null_count``."""

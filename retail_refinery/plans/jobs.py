@@ -209,7 +209,7 @@ def run_clean_products_csv(spark: SparkSession, raw: RawTables, out_dir: str) ->
         raise GateFailed(failures)
     path = table_path(out_dir, "products_csv")
     write_csv(cleaning.clean_products(raw.products), path)
-    return read_csv(spark, path, schema=CLEAN_PRODUCT_SCHEMA)
+    return read_csv(spark, path, schema=CLEAN_PRODUCT_SCHEMA, same_header=True)
 
 
 def clean_products_csv_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -266,7 +266,7 @@ def run_clean_orders_csv(spark: SparkSession, raw: RawTables, out_dir: str) -> D
 
     path = table_path(out_dir, "orders_csv")
     write_csv(cleaning.clean_orders(raw.orders, raw.order_items, raw.customers), path)
-    return read_csv(spark, path, schema=CLEAN_ORDER_SCHEMA)
+    return read_csv(spark, path, schema=CLEAN_ORDER_SCHEMA, same_header=True)
 
 
 def clean_orders_csv_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -9,6 +9,9 @@ in one task, so large exports should arrive as many files.
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -50,25 +53,49 @@ def _coerce(name: str, data_type) -> F.Column:
     return text.try_cast(data_type).alias(name)
 
 
+def _files_by_header(spark: SparkSession, path: str | list[str]) -> list[list[str]]:
+    """The files of ``path``, grouped by their header line; only paths come to the driver."""
+    lines = (
+        spark.read.text(path)
+        .select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"))
+        .withColumn("line", F.monotonically_increasing_id())
+        .where(F.trim("value") != "")
+    )
+    headers = lines.groupBy("file").agg(F.min_by("value", F.struct("block", "line")).alias("header"))
+    groups: dict[str, list[str]] = {}
+    for row in sorted(headers.collect()):
+        groups.setdefault(row["header"], []).append(unquote(row["file"]))
+    return list(groups.values())
+
+
 def read_csv(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     schema: StructType | None = None,
     columns: list[str] | None = None,
     multi_line: bool = True,
+    same_header: bool = False,
 ) -> DataFrame:
-    """Read CSV with a header line.
+    """Read CSV files, each with a header line of its own.
+
+    Spark takes the header of one file for all, so files whose columns differ in order are read
+    apart and united by name. Finding them takes a pass over the lines; ``same_header=True``
+    leaves it out for files that are known to agree.
 
     With ``schema``, its columns are selected by header name and coerced to its types; with
     ``columns``, those columns are selected as text; otherwise every column is returned as text.
     Missing-value tokens are null in every case."""
-    raw = (
+    reader = (
         spark.read.format("csv")
         .options(**_TEXT_OPTIONS)
         .option("multiLine", str(multi_line).lower())
         .option("inferSchema", "false")
-        .load(path)
     )
+    groups = [] if same_header else _files_by_header(spark, path)
+    if len(groups) > 1:
+        raw = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [reader.load(files) for files in groups])
+    else:
+        raw = reader.load(path)
     if schema is not None:
         return raw.select(*[_coerce(f.name, f.dataType) for f in schema.fields])
     names = columns if columns is not None else raw.columns

@@ -16,6 +16,16 @@ def test_csv_binds_by_header_and_keeps_text(spark, tmp_path):
     assert sorted(map(tuple, df.collect())) == [("c1", 'x, "y"\nz', " aa "), ("c2", None, None)]
 
 
+def test_csv_files_bind_by_their_own_headers(spark, tmp_path):
+    # Invented rows: the second file has its columns in another order, and a space in its name.
+    (tmp_path / "1.csv").write_text("customer_id,customer_city\nc1,x\n")
+    (tmp_path / "2 b.csv").write_text("customer_city,customer_id\ny,c2\n")
+    (tmp_path / "3.csv").write_text("customer_id,customer_city\nc3,z\n")
+    for columns in (["customer_id", "customer_city"], None):
+        df = read_csv(spark, str(tmp_path), columns=columns).select("customer_id", "customer_city")
+        assert sorted(map(tuple, df.collect())) == [("c1", "x"), ("c2", "y"), ("c3", "z")]
+
+
 def test_csv_schema_coercion(spark, tmp_path):
     path = tmp_path / "o.csv"
     head = fixtures.ORDERS_CSV.splitlines()[0]

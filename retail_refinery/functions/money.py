@@ -18,13 +18,31 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _total(c: Column) -> Column:
-    """Exact sum plus the double sum of what the exact type leaves over; null without values."""
-    value = c.cast("double")
+def partial_sum(c: Column | str) -> Column:
+    """Aggregate for sums that are added up in steps: the exact sum, and the double sum of what
+    the exact type leaves over. :func:`merged_sum` and :func:`total_of` finish it."""
+    value = _col(c).cast("double")
     value = F.when(F.abs(value) < float("inf"), value)
     exact = value.try_cast(EXACT_MONEY_TYPE)
     rest = value - F.coalesce(exact.cast("double"), F.lit(0.0))
-    return F.coalesce(F.sum(exact).cast("double"), F.when(F.count(value) > 0, F.lit(0.0))) + F.sum(rest)
+    return F.struct(F.sum(exact).alias("exact"), F.sum(rest).alias("rest"))
+
+
+def merged_parts(parts: str) -> Column:
+    """Aggregate that adds partial sums up to one partial sum."""
+    return F.struct(F.sum(f"{parts}.exact").alias("exact"), F.sum(f"{parts}.rest").alias("rest"))
+
+
+def total_of(parts: Column | str, empty: float | None = 0.0) -> Column:
+    """The double that a partial sum stands for, or ``empty`` when nothing was summed."""
+    parts = _col(parts)
+    total = F.coalesce(parts["exact"].cast("double"), F.lit(0.0)) + parts["rest"]
+    return total if empty is None else F.coalesce(total, F.lit(float(empty)))
+
+
+def merged_sum(parts: str) -> Column:
+    """Aggregate that adds partial sums up to a double; 0.0 when nothing was summed."""
+    return total_of(merged_parts(parts))
 
 
 def exact_sum(c: Column | str, empty: float | None = 0.0) -> Column:
@@ -32,8 +50,7 @@ def exact_sum(c: Column | str, empty: float | None = 0.0) -> Column:
 
     Nulls are skipped; ``empty`` is returned when no value is summed (0.0 by default, or
     ``None`` to keep SQL's null)."""
-    total = _total(_col(c))
-    return total if empty is None else F.coalesce(total, F.lit(float(empty)))
+    return total_of(partial_sum(c), empty)
 
 
 def exact_mean(c: Column | str) -> Column:
@@ -41,4 +58,4 @@ def exact_mean(c: Column | str) -> Column:
     the count, so the result does not depend on partitioning; null when empty."""
     c = _col(c)
     finite = F.when(F.abs(c.cast("double")) < float("inf"), c)
-    return F.try_divide(_total(c), F.count(finite).cast("double"))
+    return F.try_divide(total_of(partial_sum(c), None), F.count(finite).cast("double"))

@@ -29,19 +29,7 @@ def month_text(ts: Column | str) -> Column:
     return F.when(ts.isNotNull(), F.format_string("%04d-%02d", F.year(ts), F.month(ts)))
 
 
-_EPOCH = "1970-01-01 00:00:00"
-
-
-def ntz_to_instant(ts: Column | str) -> Column:
-    """Read a zone-less timestamp as UTC and return it as an instant (``timestamp``).
-
-    Event-time features (watermarks, windows) need instants; reading wall-clock values as
-    UTC keeps hour windows aligned to the wall clock whatever the session time zone."""
-    micros = (elapsed_seconds(F.lit(_EPOCH).cast("timestamp_ntz"), _col(ts)) * 1000000).cast("long")
-    return F.timestamp_micros(micros)
-
-
-def instant_to_ntz(ts: Column | str) -> Column:
-    """Inverse of :func:`ntz_to_instant`."""
-    seconds = (F.unix_micros(_col(ts)) / F.lit(1000000)).cast("decimal(18,6)")
-    return F.lit(_EPOCH).cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+def hour_start(ts: Column | str) -> Column:
+    """The full hour that a zone-less timestamp lies in."""
+    ts = _col(ts)
+    return ts - F.make_dt_interval(mins=F.minute(ts), secs=F.extract(F.lit("SECOND"), ts))

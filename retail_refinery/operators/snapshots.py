@@ -23,7 +23,7 @@ def latest_per_key(
     """One row per ``key``: the row with the greatest ``order_by`` tuple, columns unchanged.
 
     Implemented as a ``max`` over a struct that leads with the ordering columns, which
-    aggregates map-side, so neither late rows nor a hot key need a sort or a window. Identical
+    aggregates map-side, so a hot key reaches the shuffle as one row per task. Identical
     redelivered rows collapse naturally. With ``count_distinct``, its distinct values per key
     are counted into ``count_name``."""
     keys = [key] if isinstance(key, str) else list(key)
@@ -59,46 +59,57 @@ def merge_latest(
     return latest_per_key(merged, key, [version]).select(*cols)
 
 
-def status_transitions(
+def status_changes(
     feed: DataFrame,
     key: str = "order_id",
     order_by: Sequence[str] = ("exported_at", "export_id"),
     status: str = "order_status",
 ) -> DataFrame:
-    """Per (``from_status``, ``to_status``): ``transitions``, consecutive snapshot pairs of one
-    key whose status text differs, and ``orders``, distinct keys with at least one.
+    """The snapshots whose status text differs from the one before, and every key's first.
 
-    Snapshots are range-partitioned on (key, order), so even a key with a huge share of the
-    feed is spread over many slices. Pairs inside a slice come from ``lag`` over the slice;
-    the first snapshot of a key in a slice is paired with the key's last snapshot in the
-    nearest earlier slice, found from a small per-(slice, key) table. A redelivered copy sorts
-    next to its original with the same status, so it never forms a transition and no separate
-    de-duplication is needed."""
+    Columns: ``key``, ``order_by``, ``from_status`` (null for the first), ``to_status``,
+    ``position`` (1-based place among the key's distinct snapshots) and ``snapshots`` (how many
+    the key has). The first of ``order_by`` is a time. Snapshots are put in order per key and
+    calendar day, so that a key with a huge share of the feed is many tasks; the last status of
+    earlier days comes from a table with one row per key and day. A redelivered copy sorts next to
+    its original, so it is no change and takes no place of its own."""
     order_by = list(order_by)
-    ranged = (
-        feed.select(key, *order_by, status)
-        .repartitionByRange(key, *order_by)
-        .withColumn("_slice", F.spark_partition_id())
+    of_day = Window.partitionBy(key, "_day").orderBy(*order_by)
+    rows = feed.select(key, *order_by, F.col(status).alias("to_status"), F.to_date(order_by[0]).alias("_day")).withColumns(
+        {
+            "_place": F.dense_rank().over(of_day),
+            "_first": F.row_number().over(of_day) == 1,
+            "_previous": F.lag("to_status").over(of_day),
+        }
     )
-    inside = Window.partitionBy("_slice", key).orderBy(*order_by)
-    rows = ranged.select(
-        "_slice",
+    days = Window.partitionBy(key).orderBy("_day")
+    per_day = rows.groupBy(key, "_day").agg(F.max("_place").alias("_n"), F.max_by("to_status", F.struct(*order_by)).alias("_last"))
+    per_day = per_day.select(
         key,
-        F.col(status).alias("to_status"),
-        F.lag(status).over(inside).alias("_prev"),
-        (F.row_number().over(inside) == 1).alias("_first"),
+        "_day",
+        F.lag("_last").over(days).alias("_before"),
+        F.coalesce(F.sum("_n").over(days.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_earlier"),
+        F.sum("_n").over(Window.partitionBy(key)).alias("snapshots"),
     )
-    position = F.struct(*[F.col(c) for c in order_by])
-    ends = ranged.groupBy("_slice", key).agg(F.max_by(status, position).alias("_last"))
-    earlier = Window.partitionBy(key).orderBy("_slice")
-    ends = ends.select("_slice", key, F.lag("_last").over(earlier).alias("_before"))
-    pairs = rows.join(ends, ["_slice", key]).select(
-        key,
-        F.when(F.col("_first"), F.col("_before")).otherwise(F.col("_prev")).alias("from_status"),
-        "to_status",
+    before = F.when(F.col("_first"), F.col("_before")).otherwise(F.col("_previous"))
+    return (
+        rows.join(per_day, [key, "_day"])
+        .withColumn("from_status", before)
+        .where((F.col("_first") & (F.col("_earlier") == 0)) | ~F.col("from_status").eqNullSafe(F.col("to_status")))
+        .select(key, *order_by, "from_status", "to_status", (F.col("_earlier") + F.col("_place")).alias("position"), "snapshots")
     )
-    changed = pairs.where(F.col("from_status").isNotNull() & ~F.col("from_status").eqNullSafe(F.col("to_status")))
-    return changed.groupBy("from_status", "to_status").agg(
+
+
+def status_transitions(
+    feed: DataFrame,
+    key: str = "order_id",
+    order_by: Sequence[str] = ("exported_at", "export_id"),
+    status: str = "order_status",
+) -> DataFrame:
+    """Per (``from_status``, ``to_status``): ``transitions``, consecutive snapshot pairs of one
+    key whose status text differs, and ``orders``, distinct keys with at least one."""
+    changes = status_changes(feed, key, order_by, status).where("from_status is not null")
+    return changes.groupBy("from_status", "to_status").agg(
         F.count(F.lit(1)).alias("transitions"),
         F.count_distinct(key).alias("orders"),
     )

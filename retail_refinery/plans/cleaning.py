@@ -27,7 +27,7 @@ from retail_refinery.operators.features import (
     with_sales,
     with_volume,
 )
-from retail_refinery.operators.lookup import lookup
+from retail_refinery.operators.lookup import left_join_on_key, lookup
 from retail_refinery.operators.quality import check_non_negative, non_negative_violations
 from retail_refinery.schemas import (
     CLEAN_CUSTOMER_SCHEMA,
@@ -115,7 +115,7 @@ def clean_customers(
     out = (
         customers.select(*CUSTOMER_COLUMNS)
         .transform(nullify_missing_text, CUSTOMER_COLUMNS)
-        .join(metrics, on="customer_unique_id", how="left")
+        .transform(left_join_on_key, metrics, "customer_unique_id")
         .transform(fill_defaults, {"num_orders": 0, "total_revenue": 0.0})
         .withColumn("active", active_flag(F.col("last_order_date"), cutoff))
     )

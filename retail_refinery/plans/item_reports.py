@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_refinery.functions.money import EXACT_MONEY_TYPE, exact_sum
+from retail_refinery.functions.money import exact_sum, merged_sum, partial_sum, total_of
 from retail_refinery.functions.text import is_present
 from retail_refinery.operators.lookup import left_join_on_key
 from retail_refinery.operators.profiling import describe_numeric, preview
@@ -20,8 +20,6 @@ from retail_refinery.plans.duckdb_expr import amt, ts, txt, xsum
 from retail_refinery.plans.tables import category_of_product, distinct_orders
 from retail_refinery.sources.raw import read_raw_table
 
-_DEC = EXACT_MONEY_TYPE
-
 
 def _items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return typed_order_items(read_raw_table(spark, tables_dir, "order_items"))
@@ -66,15 +64,16 @@ def top_sellers_by_revenue(items: DataFrame, n: int = 10) -> DataFrame:
     per_seller = (
         typed_order_items(items.where(is_present("seller_id")))
         .groupBy("seller_id")
-        .agg(F.coalesce(F.sum(F.col("price").try_cast(_DEC)), F.lit(0).cast(_DEC)).alias("revenue_dec"))
+        .agg(partial_sum("price").alias("price_sum"))
+        .withColumn("revenue", total_of("price_sum"))
     )
-    total = per_seller.agg(F.sum("revenue_dec")).scalar()
-    top = preview(per_seller, n, [F.col("revenue_dec").desc(), F.col("seller_id").asc()])
+    total = per_seller.agg(merged_sum("price_sum")).scalar()
+    top = preview(per_seller, n, [F.col("revenue").desc(), F.col("seller_id").asc()])
     return top.select(
         "rank",
         "seller_id",
-        F.col("revenue_dec").cast("double").alias("revenue"),
-        F.try_divide(F.col("revenue_dec").cast("double"), total.cast("double")).alias("share"),
+        "revenue",
+        F.try_divide(F.col("revenue"), total).alias("share"),
     )
 
 
@@ -101,8 +100,8 @@ def _per_product(items: DataFrame, where: F.Column | None = None, present: str |
         typed = typed.where(where)
     return typed.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.sum(F.col("price").try_cast(_DEC)).alias("price_dec"),
-        F.sum(F.col("freight_value").try_cast(_DEC)).alias("freight_dec"),
+        partial_sum("price").alias("price_sum"),
+        partial_sum("freight_value").alias("freight_sum"),
     )
 
 
@@ -119,7 +118,7 @@ def category_revenue(items: DataFrame, products: DataFrame) -> DataFrame:
     per_product = _with_category(_per_product(items), products)
     return per_product.groupBy("product_category_name").agg(
         F.sum("lines").cast("long").alias("lines"),
-        F.coalesce(F.sum("price_dec").cast("double"), F.lit(0.0)).alias("revenue"),
+        merged_sum("price_sum").alias("revenue"),
         F.count("product_id").alias("products"),
     )
 
@@ -158,17 +157,10 @@ def freight_share_by_category(items: DataFrame, products: DataFrame) -> DataFram
     per_product = _with_category(_per_product(items, priced), products)
     grouped = per_product.groupBy("product_category_name").agg(
         F.sum("lines").cast("long").alias("lines"),
-        F.coalesce(F.sum("price_dec"), F.lit(0).cast(_DEC)).alias("p"),
-        F.coalesce(F.sum("freight_dec"), F.lit(0).cast(_DEC)).alias("f"),
-    )
-    return grouped.select(
-        "product_category_name",
-        "lines",
-        F.col("p").cast("double").alias("price_sum"),
-        F.col("f").cast("double").alias("freight_sum"),
-        # Dividing the decimals would keep six places only.
-        F.try_divide(F.col("f").cast("double"), (F.col("p") + F.col("f")).cast("double")).alias("freight_share"),
+        merged_sum("price_sum").alias("price_sum"),
+        merged_sum("freight_sum").alias("freight_sum"),
     )
+    return grouped.withColumn("freight_share", F.try_divide("freight_sum", F.col("price_sum") + F.col("freight_sum")))
 
 
 def freight_share_by_category_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -203,7 +195,7 @@ def top_products(items: DataFrame, products: DataFrame, n: int = 20) -> DataFram
         "rank",
         "product_id",
         F.col("lines").cast("long").alias("lines"),
-        F.coalesce(F.col("price_dec").cast("double"), F.lit(0.0)).alias("revenue"),
+        total_of("price_sum").alias("revenue"),
         F.coalesce(F.col("product_category_name"), F.lit("unknown")).alias("product_category_name"),
     )
 
@@ -255,7 +247,7 @@ def approx_price_quantiles_by_category_report(spark: SparkSession, tables_dir: s
 
 def _items_with_order(items: DataFrame, orders: DataFrame, order_cols: list[F.Column]) -> DataFrame:
     """Typed items with a seller, inner-joined with one row per order carrying ``order_cols``."""
-    per_order = distinct_orders(orders).select("order_id", *order_cols)
+    per_order = distinct_orders(orders, "order_id", *order_cols)
     return typed_order_items(items.where(is_present("order_id") & is_present("seller_id"))).join(
         per_order, "order_id", "inner"
     )
@@ -335,7 +327,9 @@ def late_delivery_rate_by_seller(items: DataFrame, orders: DataFrame) -> DataFra
         .select("seller_id", "order_id")
         .distinct()
     )
-    per_order = distinct_orders(orders).transform(with_delivery_delay).select("order_id", "delayed_days")
+    per_order = distinct_orders(
+        orders, "order_id", "order_estimated_delivery_date", "order_delivered_customer_date"
+    ).transform(with_delivery_delay).select("order_id", "delayed_days")
     joined = links.join(per_order, "order_id", "inner")
     grouped = joined.groupBy("seller_id").agg(
         F.count("delayed_days").alias("delivered_orders"),
@@ -475,7 +469,7 @@ def dim_products(products: DataFrame, items: DataFrame) -> DataFrame:
     sold = _per_product(items, present="product_id").select(
         "product_id",
         F.col("lines").cast("long").alias("lines"),
-        F.coalesce(F.col("price_dec").cast("double"), F.lit(0.0)).alias("revenue"),
+        total_of("price_sum").alias("revenue"),
     )
     return (
         cleaned.join(category_of_product(products), "product_id", "left")

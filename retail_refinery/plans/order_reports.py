@@ -38,7 +38,7 @@ def order_facts(orders: DataFrame, items: DataFrame) -> DataFrame:
     items): the part of the cleaned orders that order-level money reports need. Orders are
     de-duplicated before the join and the buyer lookup is skipped, as nothing here uses it."""
     totals = order_totals(typed_order_items(items))
-    joined = distinct_orders(orders).select("order_id", "order_purchase_timestamp").join(totals, "order_id", "left")
+    joined = distinct_orders(orders, "order_id", "order_purchase_timestamp").join(totals, "order_id", "left")
     return joined.select(
         "order_id",
         "order_purchase_timestamp",
@@ -177,7 +177,7 @@ def order_fulfilment_funnel(orders: DataFrame) -> DataFrame:
     """Per purchase year (null when the purchase time does not parse): ``orders`` and how many
     have a parsed approval, carrier handover and customer delivery, plus deliveries without a
     carrier time."""
-    o = distinct_orders(orders)
+    o = distinct_orders(orders, "order_id", *ORDER_TIME_COLUMNS)
     delivered = F.col("order_delivered_customer_date").isNotNull()
     return o.groupBy(F.year("order_purchase_timestamp").cast("int").alias("year")).agg(
         F.count(F.lit(1)).alias("orders"),
@@ -224,7 +224,7 @@ ANOMALY_RULES = [
 def order_time_anomalies(orders: DataFrame) -> DataFrame:
     """Per lifecycle rule: ``checked`` orders (both times parse) and ``violations`` (the first
     time strictly earlier than the second), over distinct orders, in one aggregate."""
-    o = distinct_orders(orders)
+    o = distinct_orders(orders, "order_id", *ORDER_TIME_COLUMNS)
     aggs = []
     for i, (_, first, second) in enumerate(ANOMALY_RULES):
         both = F.col(first).isNotNull() & F.col(second).isNotNull()
@@ -288,7 +288,7 @@ SELECT s AS order_status, w AS orders_without_items, n AS orders, w / n AS share
 
 
 def _regional(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    return distinct_orders(orders).join(region_of_account(customers), "customer_id", "inner")
+    return distinct_orders(orders, "order_id", "customer_id", *ORDER_TIME_COLUMNS).join(region_of_account(customers), "customer_id", "inner")
 
 
 def delivery_delay_by_state(orders: DataFrame, customers: DataFrame) -> DataFrame:

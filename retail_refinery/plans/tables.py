@@ -6,7 +6,7 @@ per ``order_id`` with :func:`distinct_orders`, a map-side de-duplication.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retail_refinery.functions.text import normalise_region, nullify_missing
@@ -14,9 +14,10 @@ from retail_refinery.operators.lookup import greatest_per_key
 from retail_refinery.plans.cleaning import person_of_account, typed_orders
 
 
-def distinct_orders(orders: DataFrame) -> DataFrame:
-    """Typed orders, one row per ``order_id`` (rows sharing an id are identical copies)."""
-    return typed_orders(orders).dropDuplicates(["order_id"])
+def distinct_orders(orders: DataFrame, *columns: Column | str) -> DataFrame:
+    """``columns`` of typed orders (all if none is named), one row per order. ``order_id`` must be
+    among them: rows sharing it are identical copies, so distinct rows are distinct orders."""
+    return typed_orders(orders).select(*(columns or ["*"])).distinct()
 
 
 def region_of_account(customers: DataFrame) -> DataFrame:

@@ -1,26 +1,25 @@
 """Streaming jobs over the order snapshot feed.
 
-``current_orders`` keeps a cleaned table of every order's latest state. A streaming
-aggregation holds, per order, the greatest (``exported_at``, ``export_id``) snapshot in
-Spark's checkpointed state store, so late older snapshots and redelivered copies never win;
-each trigger emits only the orders whose state changed, appended to a change log.
+``current_orders`` keeps a cleaned table of every order's latest state. Each batch writes the
+latest snapshot of its orders; readers take the greatest (``exported_at``, ``export_id``) over
+all batches, so late older snapshots and redelivered copies never win.
 
-``status_counts_hourly`` counts distinct snapshots per hour of export time and status,
-dropping redelivered export ids and accepting snapshots up to ten days late.
+``status_counts_hourly`` counts distinct snapshots per hour of export time and status. Each batch
+writes the ids it saw, so copies count once and a snapshot counts however late it arrives.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from retail_refinery.operators.cleaning import coerce_timestamps, nullify_missing_text
 from retail_refinery.operators.features import ORDER_PRESENCE_FLAGS, with_delivery_delay, with_presence_flags
-from retail_refinery.functions.time import instant_to_ntz, ntz_to_instant
+from retail_refinery.functions.time import hour_start
+from retail_refinery.operators.snapshots import latest_per_key
 from retail_refinery.schemas import FEED_COLUMNS, ORDER_COLUMNS, ORDER_TIME_COLUMNS
-from retail_refinery.streaming.changelog import batch_writer, read_compacted, run_available
+from retail_refinery.streaming.changelog import append_available, compact, read_log
 
 FEED_SCHEMA = StructType(
     [StructField("export_id", LongType(), True), StructField("exported_at", TimestampNTZType(), True)]
@@ -40,12 +39,9 @@ CURRENT_ORDER_COLUMNS = [
 ]
 
 
-def read_feed_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_feed_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """The feed folder as a stream of Parquet snapshot files, in arrival order."""
-    reader = spark.readStream.schema(FEED_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source_dir)
+    return spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", FILES_PER_TRIGGER).parquet(source_dir)
 
 
 def clean_snapshot(snapshots: DataFrame) -> DataFrame:
@@ -60,72 +56,39 @@ def clean_snapshot(snapshots: DataFrame) -> DataFrame:
 
 
 def latest_state(snapshots: DataFrame) -> DataFrame:
-    """Per order id, the greatest (exported_at, export_id) snapshot; a declarative aggregate
-    that runs the same on a batch DataFrame or as a stateful streaming aggregation."""
-    packed = F.struct(
-        "exported_at", "export_id", *[c for c in CURRENT_ORDER_COLUMNS if c not in ("order_id", "exported_at")]
-    )
-    return snapshots.groupBy("order_id").agg(F.max(packed).alias("s")).select(
-        "order_id", *[F.col("s")[c].alias(c) for c in CURRENT_ORDER_COLUMNS if c != "order_id"]
-    )
+    """Per order id, the cleaned snapshot with the greatest (``exported_at``, ``export_id``)."""
+    return latest_per_key(snapshots.select("export_id", *CURRENT_ORDER_COLUMNS), "order_id", ["exported_at", "export_id"])
 
 
-def start_current_orders(
-    spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None
-) -> StreamingQuery:
-    """Start the current-orders stream with an available-now trigger: it processes every file
-    present, then stops; a later start with the same checkpoint resumes where it stopped."""
-    state = latest_state(clean_snapshot(read_feed_stream(spark, source_dir, max_files_per_trigger)))
-    return (
-        state.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(batch_writer(table_dir))
-        .trigger(availableNow=True)
-        .start()
-    )
+def run_current_orders(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str) -> None:
+    """Take in all feed files available now and stop."""
+    stream = read_feed_stream(spark, source_dir)
+    append_available(stream, table_dir, checkpoint_dir, lambda batch: latest_state(clean_snapshot(batch)))
 
 
-def run_current_orders(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str) -> None:
-    """Process all feed files available now and stop."""
-    run_available(lambda: start_current_orders(spark, source_dir, table_dir, checkpoint_dir, FILES_PER_TRIGGER))
+def compact_current_orders(spark: SparkSession, table_dir: str) -> None:
+    compact(spark, table_dir, latest_state)
 
 
 def read_current_orders(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current-orders table: one row per order, its latest cleaned snapshot."""
-    return read_compacted(spark, table_dir, ["order_id"]).select(*CURRENT_ORDER_COLUMNS)
+    return latest_state(read_log(spark, table_dir)).select(*CURRENT_ORDER_COLUMNS)
 
 
-def status_counts_hourly(snapshots: DataFrame, lateness: str = "10 days") -> DataFrame:
-    """Distinct snapshots per one-hour window of ``exported_at`` and status text.
+def hourly_snapshots(snapshots: DataFrame) -> DataFrame:
+    """The distinct snapshots with the hour of their export time."""
+    return snapshots.select(hour_start("exported_at").alias("window_start"), "order_status", "export_id").distinct()
 
-    Redelivered export ids are dropped while they are within the lateness bound, and rows up
-    to ``lateness`` behind the newest export time still count in their own window; the
-    watermark lets Spark forget older state."""
-    timed = snapshots.withColumn("event_time", ntz_to_instant("exported_at"))
-    deduped = timed.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(["export_id"])
-    return deduped.groupBy(F.window("event_time", "1 hour").alias("w"), "order_status").agg(
-        F.count(F.lit(1)).alias("snapshots")
-    ).select(instant_to_ntz(F.col("w.start")).alias("window_start"), "order_status", "snapshots")
 
-
-def start_status_counts_hourly(
-    spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None
-) -> StreamingQuery:
-    counts = status_counts_hourly(read_feed_stream(spark, source_dir, max_files_per_trigger))
-    return (
-        counts.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(batch_writer(table_dir))
-        .trigger(availableNow=True)
-        .start()
-    )
+def run_status_counts_hourly(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str) -> None:
+    """Take in all feed files available now and stop."""
+    append_available(read_feed_stream(spark, source_dir), table_dir, checkpoint_dir, hourly_snapshots)
 
 
-def run_status_counts_hourly(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str) -> None:
-    run_available(lambda: start_status_counts_hourly(spark, source_dir, table_dir, checkpoint_dir, FILES_PER_TRIGGER))
+def compact_status_counts_hourly(spark: SparkSession, table_dir: str) -> None:
+    compact(spark, table_dir, lambda log: log.select("window_start", "order_status", "export_id").distinct())
 
 
 def read_status_counts_hourly(spark: SparkSession, table_dir: str) -> DataFrame:
-    return read_compacted(spark, table_dir, ["window_start", "order_status"]).select(
-        F.col("window_start").cast("timestamp_ntz").alias("window_start"), "order_status", F.col("snapshots").cast("long")
-    )
+    """Distinct ``snapshots`` per ``window_start`` and status text."""
+    return read_log(spark, table_dir).groupBy("window_start", "order_status").agg(F.count_distinct("export_id").alias("snapshots"))

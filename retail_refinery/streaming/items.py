@@ -1,98 +1,86 @@
 """Streaming roll-ups of item lines: per-order totals and per-seller sales.
 
-Distinct counts cannot be maintained incrementally by a streaming aggregation, so both jobs
-keep their state one level finer: per (order, item id) and per (seller, order). Sums and line
-counts add up exactly from that level, and a distinct count is the number of non-null finer
-keys, so the read-time roll-up equals the batch reports over the whole item table.
+A sum can be added up over batches, but a distinct count can't. Every batch therefore writes its
+sums one level finer, per (order, item id) and per (seller, order); readers add the sums up and
+count the distinct finer keys, which equals the batch reports over the whole item table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from retail_refinery.functions.money import EXACT_MONEY_TYPE
+from retail_refinery.functions.money import merged_parts, merged_sum, partial_sum
 from retail_refinery.plans.cleaning import typed_order_items
 from retail_refinery.schemas import ITEM_COLUMNS, RAW_SCHEMAS
-from retail_refinery.streaming.changelog import batch_writer, read_compacted, run_available
-
-_DEC = EXACT_MONEY_TYPE
+from retail_refinery.streaming.changelog import append_available, compact, read_log
 
 # Files taken per micro-batch: bounds each batch while letting a backlog drain in few batches.
 FILES_PER_TRIGGER = 100
 
+ORDER_KEYS = ["order_id", "order_item_id"]
+SELLER_KEYS = ["seller_id", "order_id"]
+
 
-def read_item_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_item_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw item files (Parquet, all text) as a stream."""
-    reader = spark.readStream.schema(RAW_SCHEMAS["order_items"])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = spark.readStream.schema(RAW_SCHEMAS["order_items"]).option("maxFilesPerTrigger", FILES_PER_TRIGGER)
     return reader.parquet(source_dir).select(*ITEM_COLUMNS)
 
 
-def _partial_sums(typed: DataFrame, keys: list[str]) -> DataFrame:
-    return typed.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum(F.col("price").try_cast(_DEC)).alias("price_dec"),
-        F.sum(F.col("freight_value").try_cast(_DEC)).alias("freight_dec"),
+def item_sums(items: DataFrame, keys: list[str]) -> DataFrame:
+    """Lines and partial sums per ``keys`` of raw items that have the first key."""
+    return (
+        typed_order_items(items)
+        .where(F.col(keys[0]).isNotNull())
+        .groupBy(*keys)
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            partial_sum("price").alias("price"),
+            partial_sum("freight_value").alias("freight"),
+        )
     )
 
 
-def order_item_state(items: DataFrame) -> DataFrame:
-    """Per (order id, item id) of typed items with an order id: lines and exact sums."""
-    typed = typed_order_items(items).where(F.col("order_id").isNotNull())
-    return _partial_sums(typed, ["order_id", "order_item_id"])
-
-
-def order_totals_from_state(state: DataFrame) -> DataFrame:
-    """Per order: ``order_total``, ``total_freight`` and ``num_items`` (non-null item ids)."""
-    return state.groupBy("order_id").agg(
-        F.coalesce(F.sum("price_dec").cast("double"), F.lit(0.0)).alias("order_total"),
-        F.coalesce(F.sum("freight_dec").cast("double"), F.lit(0.0)).alias("total_freight"),
-        F.count("order_item_id").alias("num_items"),
+def merge_item_sums(log: DataFrame, keys: list[str]) -> DataFrame:
+    """The sums of several batches as those of one."""
+    return log.groupBy(*keys).agg(
+        F.sum("lines").alias("lines"), merged_parts("price").alias("price"), merged_parts("freight").alias("freight")
     )
 
 
-def seller_order_state(items: DataFrame) -> DataFrame:
-    """Per (seller, order id) of typed items with a seller: lines and exact sums."""
-    typed = typed_order_items(items).where(F.col("seller_id").isNotNull())
-    return _partial_sums(typed, ["seller_id", "order_id"])
+def run_order_totals_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str) -> None:
+    """Take in all item files available now and stop."""
+    append_available(read_item_stream(spark, source_dir), table_dir, checkpoint_dir, lambda batch: item_sums(batch, ORDER_KEYS))
 
 
-def seller_sales_from_state(state: DataFrame) -> DataFrame:
-    """Per seller: ``lines``, distinct non-null ``orders``, ``revenue`` and ``freight``."""
-    return state.groupBy("seller_id").agg(
-        F.sum("lines").cast("long").alias("lines"),
-        F.count("order_id").alias("orders"),
-        F.coalesce(F.sum("price_dec").cast("double"), F.lit(0.0)).alias("revenue"),
-        F.coalesce(F.sum("freight_dec").cast("double"), F.lit(0.0)).alias("freight"),
-    )
+def compact_order_totals(spark: SparkSession, table_dir: str) -> None:
+    compact(spark, table_dir, lambda log: merge_item_sums(log, ORDER_KEYS))
 
 
-def _start(state: DataFrame, table_dir: str, checkpoint_dir: str) -> StreamingQuery:
-    return (
-        state.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(batch_writer(table_dir))
-        .trigger(availableNow=True)
-        .start()
+def read_order_totals(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per order: ``order_total``, ``total_freight`` and ``num_items`` (distinct item ids)."""
+    return read_log(spark, table_dir).groupBy("order_id").agg(
+        merged_sum("price").alias("order_total"),
+        merged_sum("freight").alias("total_freight"),
+        F.count_distinct("order_item_id").alias("num_items"),
     )
 
 
-def run_order_totals_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str) -> None:
-    """Process all item files available now into the per-(order, item) state log and stop."""
-    run_available(lambda: _start(order_item_state(read_item_stream(spark, source_dir, FILES_PER_TRIGGER)), table_dir, checkpoint_dir))
-
-
-def read_order_totals(spark: SparkSession, table_dir: str) -> DataFrame:
-    return order_totals_from_state(read_compacted(spark, table_dir, ["order_id", "order_item_id"]))
+def run_seller_sales_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str) -> None:
+    """Take in all item files available now and stop."""
+    append_available(read_item_stream(spark, source_dir), table_dir, checkpoint_dir, lambda batch: item_sums(batch, SELLER_KEYS))
 
 
-def run_seller_sales_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str) -> None:
-    """Process all item files available now into the per-(seller, order) state log and stop."""
-    run_available(lambda: _start(seller_order_state(read_item_stream(spark, source_dir, FILES_PER_TRIGGER)), table_dir, checkpoint_dir))
+def compact_seller_sales(spark: SparkSession, table_dir: str) -> None:
+    compact(spark, table_dir, lambda log: merge_item_sums(log, SELLER_KEYS))
 
 
 def read_seller_sales(spark: SparkSession, table_dir: str) -> DataFrame:
-    return seller_sales_from_state(read_compacted(spark, table_dir, ["seller_id", "order_id"]))
+    """Per seller: ``lines``, distinct ``orders``, ``revenue`` and ``freight``."""
+    return read_log(spark, table_dir).groupBy("seller_id").agg(
+        F.sum("lines").alias("lines"),
+        F.count_distinct("order_id").alias("orders"),
+        merged_sum("price").alias("revenue"),
+        merged_sum("freight").alias("freight"),
+    )

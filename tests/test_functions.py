@@ -13,7 +13,7 @@ from retail_refinery.functions import (
     parse_amount,
     parse_timestamp,
 )
-from retail_refinery.functions.time import instant_to_ntz, ntz_to_instant
+from retail_refinery.functions.time import hour_start
 
 
 def one(spark, expr, value, schema="v string"):
@@ -100,14 +100,12 @@ def test_elapsed_days_floor_is_zone_free(spark, tz):
         spark.conf.unset("spark.sql.session.timeZone")
 
 
-def test_instant_round_trip_keeps_wall_clock(spark):
-    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+def test_hour_start_keeps_wall_clock(spark):
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")  # half an hour off full hours
     try:
-        df = spark.createDataFrame([(dt.datetime(2022, 3, 1, 10, 15, 30, 123456),)], "t timestamp_ntz")
-        back = df.select(instant_to_ntz(ntz_to_instant("t")).alias("r")).first()["r"]
-        assert back == dt.datetime(2022, 3, 1, 10, 15, 30, 123456)
-        hour = df.select(instant_to_ntz(F.window(ntz_to_instant("t"), "1 hour").start).alias("h")).first()["h"]
-        assert hour == dt.datetime(2022, 3, 1, 10)
+        df = spark.createDataFrame([(dt.datetime(2022, 3, 1, 10, 15, 30, 123456),), (dt.datetime(1969, 3, 1, 23, 59, 59),), (None,)], "t timestamp_ntz")
+        got = [r["h"] for r in df.select(hour_start("t").alias("h")).collect()]
+        assert got == [dt.datetime(2022, 3, 1, 10), dt.datetime(1969, 3, 1, 23), None]
     finally:
         spark.conf.unset("spark.sql.session.timeZone")
 

@@ -98,7 +98,7 @@ def test_file_ingest_appends_each_line_once(spark, tmp_path):
     assert ingest.read_ingested_orders(spark, table).where(F.col("order_id").isNull()).count() == 0
 
 
-def test_hourly_status_counts_lateness_bound(spark, tmp_path):
+def test_hourly_status_counts_take_any_late_row(spark, tmp_path):
     src, table, ckpt = (str(tmp_path / d) for d in ("in", "table", "ckpt"))
     base = dt.datetime(2023, 3, 1)
 
@@ -109,11 +109,11 @@ def test_hourly_status_counts_lateness_bound(spark, tmp_path):
     feed.run_status_counts_hourly(spark, src, table, ckpt)
     _drop(spark, [snap(2, base + dt.timedelta(days=20, minutes=5), "approved")], FEED_SCHEMA, src)
     feed.run_status_counts_hourly(spark, src, table, ckpt)
-    # Invented late rows: nine days behind the newest export still counts, eleven days does not.
-    _drop(spark, [snap(3, base + dt.timedelta(days=11), "late"), snap(4, base + dt.timedelta(days=9), "too_late")], FEED_SCHEMA, src)
+    # Invented late rows, nine and eleven days behind the newest export.
+    _drop(spark, [snap(3, base + dt.timedelta(days=11), "late"), snap(4, base + dt.timedelta(days=9), "later")], FEED_SCHEMA, src)
     feed.run_status_counts_hourly(spark, src, table, ckpt)
     got = {r["order_status"] for r in feed.read_status_counts_hourly(spark, table).collect()}
-    assert got == {"created", "approved", "late"}
+    assert got == {"created", "approved", "late", "later"}
 
 
 def test_change_log_replay_of_a_batch_does_not_duplicate(spark, tmp_path):
@@ -128,3 +128,35 @@ def test_change_log_replay_of_a_batch_does_not_duplicate(spark, tmp_path):
     write(second, 1)  # a replayed micro-batch after a failure
     assert read_log(spark, table).count() == 3
     assert sorted(map(tuple, read_compacted(spark, table, ["k"]).collect())) == [("a", 2), ("b", 1)]
+
+
+def test_compaction_changes_no_result(spark, tmp_path):
+    """Item lines and snapshots arrive one by one; logs are compacted twice on the way."""
+    jobs = [
+        (ITEMS, ITEM_SCHEMA, items.run_order_totals_stream, items.compact_order_totals, items.read_order_totals),
+        (ITEMS, ITEM_SCHEMA, items.run_seller_sales_stream, items.compact_seller_sales, items.read_seller_sales),
+        (FEED, FEED_SCHEMA, feed.run_current_orders, feed.compact_current_orders, feed.read_current_orders),
+        (FEED, FEED_SCHEMA, feed.run_status_counts_hourly, feed.compact_status_counts_hourly, feed.read_status_counts_hourly),
+    ]
+    for k, (rows, schema, run, compact, read) in enumerate(jobs):
+        src, table, ckpt = (str(tmp_path / f"{k}" / d) for d in ("in", "table", "ckpt"))
+        for i in range(4):
+            _drop(spark, rows[i : i + 1] if i < 3 else rows[3:], schema, src)
+            run(spark, src, table, ckpt)
+            if i in (1, 2):
+                before = sorted(map(str, read(spark, table).collect()))
+                compact(spark, table)
+                compact(spark, table)  # nothing is left to compact
+                assert sorted(map(str, read(spark, table).collect())) == before
+        at_once = str(tmp_path / f"{k}" / "at_once")
+        run(spark, src, at_once, at_once + "_ckpt")
+        assert sorted(map(str, read(spark, table).collect())) == sorted(map(str, read(spark, at_once).collect()))
+
+
+def test_streamed_totals_keep_huge_and_tiny_prices(spark, tmp_path):
+    src, table, ckpt = (str(tmp_path / d) for d in ("in", "table", "ckpt"))
+    for price in ("1e22", "10", "1e-7"):
+        _drop(spark, [("1", "huge" if price == "1e22" else "small", "p", "s", None, price, "0")], ITEM_SCHEMA, src)
+        items.run_order_totals_stream(spark, src, table, ckpt)
+    got = {r["order_id"]: r["order_total"] for r in items.read_order_totals(spark, table).collect()}
+    assert got == {"huge": 1e22, "small": 10.0000001}

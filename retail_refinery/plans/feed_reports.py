@@ -9,12 +9,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retail_refinery.functions.text import normalise_status
 from retail_refinery.operators.cleaning import coerce_timestamps, nullify_missing_text
-from retail_refinery.operators.snapshots import latest_per_key, merge_latest, status_transitions
+from retail_refinery.operators.snapshots import latest_per_key, merge_latest, status_changes, status_transitions
 from retail_refinery.plans.cleaning import typed_orders
 from retail_refinery.plans.duckdb_expr import ts, txt
 from retail_refinery.schemas import FEED_COLUMNS, ORDER_COLUMNS, ORDER_TIME_COLUMNS
@@ -65,6 +65,40 @@ FROM p WHERE from_status IS NOT NULL AND from_status <> to_status GROUP BY 1, 2
 """
 
 
+def order_status_history(feed: DataFrame) -> DataFrame:
+    """One row per period in which an order kept its status: ``period`` (1 for the first),
+    ``valid_from``, ``valid_to`` (start of the next period, null for the current one), the distinct
+    ``snapshots`` that showed it, and ``is_current``. Periods follow export times, not arrival."""
+    order = Window.partitionBy("order_id").orderBy("position")
+    following = F.lead("position").over(order)
+    return status_changes(feed, "order_id", SNAPSHOT_ORDER, "order_status").select(
+        "order_id",
+        F.row_number().over(order).alias("period"),
+        F.col("to_status").alias("order_status"),
+        F.col("exported_at").alias("valid_from"),
+        F.lead("exported_at").over(order).alias("valid_to"),
+        (F.coalesce(following, F.col("snapshots") + 1) - F.col("position")).alias("snapshots"),
+        following.isNull().alias("is_current"),
+    )
+
+
+def order_status_history_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return order_status_history(read_order_feed(spark, tables_dir))
+
+
+ORDER_STATUS_HISTORY_SQL = """
+WITH d AS (SELECT DISTINCT export_id, exported_at, order_id, order_status FROM shop_order_exports),
+c AS (SELECT *, order_status IS DISTINCT FROM lag(order_status) OVER w OR row_number() OVER w = 1 AS starts
+      FROM d WINDOW w AS (PARTITION BY order_id ORDER BY exported_at, export_id)),
+p AS (SELECT *, SUM(CAST(starts AS INTEGER)) OVER (PARTITION BY order_id ORDER BY exported_at, export_id) AS period FROM c),
+g AS (SELECT order_id, CAST(period AS INTEGER) AS period, MIN(order_status) AS order_status, MIN(exported_at) AS valid_from,
+             COUNT(*) AS snapshots FROM p GROUP BY 1, 2)
+SELECT order_id, period, order_status, valid_from, lead(valid_from) OVER w AS valid_to, snapshots,
+       lead(period) OVER w IS NULL AS is_current
+FROM g WINDOW w AS (PARTITION BY order_id ORDER BY period)
+"""
+
+
 def feed_status_drift(orders: DataFrame, feed: DataFrame) -> DataFrame:
     """Per (``export_status`` of the orders export, normalised; ``feed_status`` of the
     order's latest snapshot, as stored): distinct ``orders`` present in both."""

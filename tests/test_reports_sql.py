@@ -11,6 +11,8 @@ from retail_refinery.plans import item_reports as I
 from retail_refinery.plans import jobs as J
 from retail_refinery.plans import order_reports as O
 from retail_refinery.plans import quality_reports as Q
+from retail_refinery.plans import sales_reports as R
+from retail_refinery.plans import star_schema as T
 from retail_refinery.plans import step_views as S
 from tests._compare import assert_same, duck
 
@@ -82,6 +84,12 @@ CASES = {
     "fill_category": (S.fill_category_view, S.FILL_CATEGORY_SQL),
     "csv_sink": (J.clean_orders_csv_job, O.CLEAN_ORDERS_SQL),
     "orders_fact": (C.orders_fact_report, O.ORDERS_FACT_SQL),
+    "order_status_history": (FD.order_status_history_report, FD.ORDER_STATUS_HISTORY_SQL),
+    "seller_cohort_revenue": (R.seller_cohort_revenue_report, R.SELLER_COHORT_REVENUE_SQL),
+    "sales_cube": (R.sales_cube_report, R.SALES_CUBE_SQL),
+    "products_bought_together": (R.products_bought_together_report, R.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    "reconcile_revenue": (R.reconcile_revenue_report, R.RECONCILE_REVENUE_SQL),
+    "build_star_schema": (T.build_star_schema_job, T.SALES_FACT_SQL),
     "dim_products": (I.dim_products_report, I.DIM_PRODUCTS_SQL),
 }
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Text that the raw exports use for "no value": the empty string plus the default
 # missing-value tokens of common CSV readers. Matching is exact: case and spaces matter.
@@ -61,3 +63,15 @@ def normalise_status(c: Column | str) -> Column:
 def normalise_region(c: Column | str) -> Column:
     """Customer region code: missing is null, else trimmed and upper-cased."""
     return F.upper(F.trim(nullify_missing(c)))
+
+
+def _decomposed(texts: pd.Series) -> pd.Series:
+    """Canonical decomposition: letters and their accents as characters of their own."""
+    return texts.astype("object").str.normalize("NFD")
+
+
+def plain_name(c: Column | str) -> Column:
+    """A name without accents, in lower case, with single inner spaces and none around it."""
+    # Spark has no function for the decomposition; all other steps stay in the JVM.
+    letters = F.regexp_replace(F.pandas_udf(_decomposed, StringType())(_col(c)), r"\p{M}+", "")
+    return F.trim(F.regexp_replace(F.lower(letters), r"(?U)\s+", " "))

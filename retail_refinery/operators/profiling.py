@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retail_refinery.functions.money import exact_mean
+from retail_refinery.functions.parse import parse_amount, parse_timestamp
 from retail_refinery.operators.quantiles import exact_quantiles
 
 
@@ -52,6 +53,37 @@ def missing_counts(
     return counts.select(F.inline(F.array(*structs)))
 
 
+def propose_types(df: DataFrame) -> DataFrame:
+    """Per text column: ``position``, how many values are ``present``, ``integers``, ``numbers``
+    (integers included) and ``times``, and the narrowest ``proposed_type`` that all of them fit.
+    Every row is looked at, so one value that doesn't fit anywhere in the table counts."""
+    counts, columns = [], []
+    for i, name in enumerate(df.columns):
+        c = F.col(f"`{name}`")
+        counts.append(
+            F.struct(
+                F.count(c).alias("present"),
+                F.count_if(c.rlike(r"^[+-]?[0-9]+\z") & c.try_cast("bigint").isNotNull()).alias("integers"),
+                F.count(parse_amount(c)).alias("numbers"),
+                F.count(parse_timestamp(c)).alias("times"),
+                F.count_if(F.lower(c).isin("true", "false")).alias("flags"),
+            ).alias(f"c{i}")
+        )
+        columns.append(F.struct(F.lit(name).alias("column_name"), F.lit(i + 1).alias("position"), F.col(f"c{i}").alias("n")))
+    present = F.col("n.present")
+    proposed = (
+        F.when(present == 0, "string")
+        .when(F.col("n.integers") == present, "bigint")
+        .when(F.col("n.numbers") == present, "double")
+        .when(F.col("n.times") == present, "timestamp")
+        .when(F.col("n.flags") == present, "boolean")
+        .otherwise("string")
+    )
+    return df.agg(*counts).select(F.inline(F.array(*columns))).select(
+        "column_name", "position", "n.present", "n.integers", "n.numbers", "n.times", proposed.alias("proposed_type")
+    )
+
+
 DESCRIBE_COLUMNS = ["column_name", "count", "mean", "std", "min", "q25", "q50", "q75", "max"]
 
 

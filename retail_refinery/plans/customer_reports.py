@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_refinery.functions.money import exact_sum
-from retail_refinery.functions.text import normalise_region, nullify_missing
+from retail_refinery.functions.text import normalise_region, nullify_missing, plain_name
 from retail_refinery.functions.time import month_text
 from retail_refinery.operators.aggregates import customer_lifetime
 from retail_refinery.plans.cleaning import clean_customers, clean_orders, typed_orders
@@ -366,6 +366,31 @@ def dim_customers(cleaned_customers: DataFrame) -> DataFrame:
     )
 
 
+def customers_by_city(customers: DataFrame) -> DataFrame:
+    """Per region and city: distinct ``accounts`` and ``persons``, how many ``spellings`` the city
+    has, and the ``usual_spelling`` (on most rows; the smallest on a tie). Spellings that differ in
+    case, accents or spaces only are one city; customers without a city are a row of their own."""
+    text = {c: nullify_missing(c) for c in ("customer_id", "customer_unique_id", "customer_city")}
+    named = customers.select(
+        normalise_region("customer_state").alias("customer_state"),
+        plain_name(text["customer_city"]).alias("city"),
+        *[value.alias(c) for c, value in text.items()],
+    )
+    place = F.struct("customer_state", "city").alias("place")  # structs with null fields equal each other
+    spellings = named.groupBy(place, "customer_city").agg(F.count("*").alias("rows")).groupBy("place").agg(
+        F.count("customer_city").alias("spellings"),
+        F.min_by("customer_city", F.struct(-F.col("rows"), "customer_city")).alias("usual_spelling"),
+    )
+    people = named.groupBy(place).agg(
+        F.count_distinct("customer_id").alias("accounts"), F.count_distinct("customer_unique_id").alias("persons")
+    )
+    return people.join(spellings, "place").select("place.*", "accounts", "persons", "spellings", "usual_spelling")
+
+
+def customers_by_city_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers_by_city(read_raw_tables(spark, tables_dir).customers)
+
+
 def dim_customers_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dim_customers(_clean_customers(read_raw_tables(spark, tables_dir)))
 

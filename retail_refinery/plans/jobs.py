@@ -10,17 +10,22 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
+from retail_refinery.functions.money import exact_sum
 from retail_refinery.operators.quality import GateFailed
 from retail_refinery.plans import cleaning
 from retail_refinery.plans.duckdb_expr import amt, ts, txt
-from retail_refinery.sources.raw import RawTables, read_raw_tables
+from retail_refinery.schemas import CLEAN_CUSTOMER_SCHEMA, CLEAN_ORDER_SCHEMA, CLEAN_PRODUCT_SCHEMA, TYPED_ITEM_SCHEMA
+from retail_refinery.sources.csv import read_csv, write_csv
+from retail_refinery.sources.raw import RawTables, read_raw_csv, read_raw_tables
 from retail_refinery.sources.tables import output_root, read_table, write_table
 
+
 def table_path(out_dir: str, table: str) -> str:
     return os.path.join(out_dir, table)
 
@@ -87,14 +92,13 @@ def run_clean_order_items(
 
 def run_quarantine_order_items(spark: SparkSession, raw: RawTables, out_dir: str) -> DataFrame:
     """Split items: valid rows to ``<out_dir>/order_items``, invalid rows with their reason to
-    ``<out_dir>/order_items_quarantine``. The split is computed once and written to a staging
-    table, so both outputs come from the same rows; returns every row with its flag."""
-    staged = table_path(out_dir, "order_items_split")
-    write_table(cleaning.quarantine_order_items(raw.order_items), staged)
-    split = read_table(spark, staged)
-    write_table(split.where(~F.col("quarantined")).drop("quarantined", "reason"), table_path(out_dir, "order_items"))
-    write_table(split.where(F.col("quarantined")).drop("quarantined"), table_path(out_dir, "order_items_quarantine"))
-    return split
+    ``<out_dir>/order_items_quarantine``. Returns every row of both with its flag."""
+    split = cleaning.quarantine_order_items(raw.order_items)
+    valid, held = table_path(out_dir, "order_items"), table_path(out_dir, "order_items_quarantine")
+    write_table(split.where(~F.col("quarantined")).drop("quarantined", "reason"), valid)
+    write_table(split.where("quarantined").drop("quarantined"), held)
+    rows = [read_table(spark, path).withColumn("quarantined", F.lit(path == held)) for path in (valid, held)]
+    return rows[0].unionByName(rows[1], allowMissingColumns=True).select(*split.columns)
 
 
 @dataclass
@@ -200,9 +204,6 @@ def cleaning_jobs_report(spark: SparkSession, tables_dir: str, out_dir: str | No
 def run_clean_products_csv(spark: SparkSession, raw: RawTables, out_dir: str) -> DataFrame:
     """Clean and gate products, write them as CSV to ``<out_dir>/products_csv`` (replacing
     earlier output) and return the written files read back with the cleaned schema."""
-    from retail_refinery.schemas import CLEAN_PRODUCT_SCHEMA
-    from retail_refinery.sources.csv import read_csv, write_csv
-
     _, gates = evaluate_product_gates(raw)
     failures = [g for g in gates if not g["passed"]]
     if failures:
@@ -219,6 +220,49 @@ def clean_products_csv_job(spark: SparkSession, tables_dir: str, out_dir: str |
     )
 
 
+def written_columns(table_name: str, table: DataFrame) -> DataFrame:
+    """Per column of a written table: ``position``, ``rows``, ``missing`` cells, and ``total`` (sum
+    of numbers, or how many are true; null for text and times)."""
+    totals = {"double": exact_sum, "bigint": exact_sum, "boolean": lambda c: F.count_if(c).cast("double")}
+    fields = [(f.name, f.dataType.simpleString()) for f in table.schema.fields]
+    counts = [
+        F.struct(
+            F.count("*").alias("rows"),
+            F.count_if(F.col(name).isNull()).alias("missing"),
+            (totals[kind](F.col(name)) if kind in totals else F.lit(None).cast("double")).alias("total"),
+        ).alias(f"c{i}")
+        for i, (name, kind) in enumerate(fields)
+    ]
+    columns = [
+        F.struct(F.lit(name).alias("column_name"), F.lit(i + 1).alias("position"), F.col(f"c{i}").alias("n"))
+        for i, (name, _) in enumerate(fields)
+    ]
+    return table.agg(*counts).select(F.inline(F.array(*columns))).select(
+        F.lit(table_name).alias("table_name"), "column_name", "position", "n.rows", "n.missing", "n.total"
+    )
+
+
+def clean_csv_folder(spark: SparkSession, source_dir: str, out_dir: str, days: int = 365) -> DataFrame:
+    """The whole workflow on CSV files: read the four raw exports of ``source_dir``, clean them,
+    and write each cleaned table whose gates pass as CSV below ``out_dir``, replacing earlier
+    output. Returns a report on the written columns, as read back."""
+    raw = read_raw_csv(spark, source_dir)
+    written: dict[str, DataFrame] = {}
+
+    def write(name: str, table: DataFrame, schema: StructType) -> None:
+        write_csv(table, table_path(out_dir, name))
+        written[name] = read_csv(spark, table_path(out_dir, name), schema=schema, same_header=True)
+
+    write("orders", cleaning.clean_orders(raw.orders, raw.order_items, raw.customers), CLEAN_ORDER_SCHEMA)
+    write("customers", cleaning.clean_customers(raw.customers, written["orders"], days), CLEAN_CUSTOMER_SCHEMA)
+    if all(gate["passed"] for gate in evaluate_product_gates(raw)[1]):
+        write("products", cleaning.clean_products(raw.products), CLEAN_PRODUCT_SCHEMA)
+    items = cleaning.typed_order_items(raw.order_items)
+    if cleaning.item_amount_gate(items).where("not passed").isEmpty():
+        write("order_items", items, TYPED_ITEM_SCHEMA)
+    return reduce(DataFrame.unionByName, [written_columns(name, table) for name, table in written.items()])
+
+
 _BAD_AMOUNT = "NOT COALESCE({} >= 0, false)"
 
 CLEAN_ORDER_ITEMS_SQL = "\nUNION ALL\n".join(
@@ -261,9 +305,6 @@ def run_clean_orders_csv(spark: SparkSession, raw: RawTables, out_dir: str) -> D
     """Clean orders, write them as CSV to ``<out_dir>/orders_csv`` (replacing earlier output)
     and return the files read back with the cleaned orders schema: times, flags and counts
     survive the round trip."""
-    from retail_refinery.schemas import CLEAN_ORDER_SCHEMA
-    from retail_refinery.sources.csv import read_csv, write_csv
-
     path = table_path(out_dir, "orders_csv")
     write_csv(cleaning.clean_orders(raw.orders, raw.order_items, raw.customers), path)
     return read_csv(spark, path, schema=CLEAN_ORDER_SCHEMA, same_header=True)

@@ -439,8 +439,13 @@ def preview_orders(cleaned_orders: DataFrame, n: int = 10) -> DataFrame:
     return top.select("rank", "order_id", "order_purchase_timestamp", "order_status", "order_total", "num_items")
 
 
-def preview_orders_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return preview_orders(_clean(read_raw_tables(spark, tables_dir)))
+def preview_orders_report(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The first orders by purchase time. They are picked first, so only their items are added up."""
+    raw = read_raw_tables(spark, tables_dir)
+    first = preview(typed_orders(raw.orders), n, [F.col("order_purchase_timestamp").asc_nulls_last(), F.col("order_id").asc()], rank=None)
+    items = typed_order_items(raw.order_items).join(first.select("order_id"), "order_id", "left_semi")
+    totals = first.join(order_totals(items), "order_id", "left").fillna({"order_total": 0.0, "num_items": 0})
+    return preview_orders(totals, n)
 
 
 def column_info_report(spark: SparkSession, tables_dir: str) -> DataFrame:

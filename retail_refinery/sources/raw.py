@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_refinery.schemas import FEED_COLUMNS, ORDER_FEED_TABLE, RAW_COLUMNS, RAW_TABLE_NAMES
+from retail_refinery.sources.csv import read_csv
 
 
 def _table_path(tables_dir: str, table: str) -> str:
@@ -51,6 +52,14 @@ def read_raw_tables(spark: SparkSession, tables_dir: str) -> RawTables:
     return RawTables(**{e: read_raw_table(spark, tables_dir, e) for e in RAW_TABLE_NAMES})
 
 
+def read_raw_csv(spark: SparkSession, source_dir: str) -> RawTables:
+    """All four raw exports as CSV: per table a file ``<table>.csv`` or a folder ``<table>`` of
+    files, each with a header line that names its columns in any order."""
+    return RawTables(
+        **{e: read_csv(spark, f"{source_dir}/{{{t},{t}.csv}}", columns=RAW_COLUMNS[e]) for e, t in RAW_TABLE_NAMES.items()}
+    )
+
+
 def read_order_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The change feed of order snapshots: ``export_id`` and ``exported_at`` typed, the eight
     order columns as text."""

@@ -14,14 +14,12 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_refinery.operators.snapshots import latest_per_key
-
 BATCH_COLUMN = "batch_id"
 
 
@@ -72,13 +70,6 @@ def compact(spark: SparkSession, table_dir: str, merge: Callable[[DataFrame], Da
     spark.createDataFrame([(newest - 1, folder)], "upto int, folder string").write.mode("append").parquet(f"{table_dir}_compactions")
 
 
-def read_compacted(spark: SparkSession, table_dir: str, keys: Sequence[str]) -> DataFrame:
-    """The current table: per key, the row written by the highest batch."""
-    log = read_log(spark, table_dir)
-    cols = [c for c in log.columns if c != BATCH_COLUMN]
-    return latest_per_key(log, list(keys), [BATCH_COLUMN]).select(*cols)
-
-
 def run_available(query_builder: Callable[[], object]) -> None:
     """Start a query built with ``trigger(availableNow=True)``, wait until it has processed
     everything available, and surface any failure."""

@@ -117,7 +117,7 @@ def test_hourly_status_counts_take_any_late_row(spark, tmp_path):
 
 
 def test_change_log_replay_of_a_batch_does_not_duplicate(spark, tmp_path):
-    from retail_refinery.streaming.changelog import batch_writer, read_compacted, read_log
+    from retail_refinery.streaming.changelog import batch_writer, read_log
 
     table = str(tmp_path / "log")
     write = batch_writer(table)
@@ -126,8 +126,7 @@ def test_change_log_replay_of_a_batch_does_not_duplicate(spark, tmp_path):
     write(first, 0)
     write(second, 1)
     write(second, 1)  # a replayed micro-batch after a failure
-    assert read_log(spark, table).count() == 3
-    assert sorted(map(tuple, read_compacted(spark, table, ["k"]).collect())) == [("a", 2), ("b", 1)]
+    assert sorted(map(tuple, read_log(spark, table).collect())) == [("a", 1, 0), ("a", 2, 1), ("b", 1, 0)]
 
 
 def test_compaction_changes_no_result(spark, tmp_path):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +16,11 @@ FOLDED[65:91] += 32
 
 #: Places that features are hashed to.
 PLACES = 1 << 17
-#: Graded documents that training takes at most on average.
-SAMPLE_DOCUMENTS = 8_000
-#: Standard errors by which a grade's number of documents with a feature must be off the expected
-#: number for the feature to get a weight; others only memorise single documents.
+#: Documents of each grade that training takes at most on average, so that a rare grade's words are learned too.
+SAMPLE_DOCUMENTS = 6_000
+#: Standard errors by which a grade's number of documents with a feature is off the expected number
+#: when the feature's weight is half free; with less evidence weights shrink, but none is ruled out.
+#: In a small sample that no feature is so clear in, the clearest one's is half free.
 CLEAR = 7.0
 
 
@@ -59,40 +60,89 @@ class OrdinalModel:
         score = np.bincount(row, weights=self.weights[place] * weight, minlength=rows)
         return sigmoid(score[:, None] - self.thresholds)
 
-    def fit(self, place: np.ndarray, weight: np.ndarray, row: np.ndarray, grades: np.ndarray, steps: int = 300, decay: float = 1e-5) -> None:
-        """Maximise the likelihood of the grades by gradient steps with momentum over all rows;
-        every grade counts alike. Steps follow the gradient's size, so that words which many
-        documents of a grade share get weights before those of single documents.
+    def fit(self, place: np.ndarray, weight: np.ndarray, row: np.ndarray, grades: np.ndarray, steps: int = 80, decay: float = 0.01) -> None:
+        """Find the most likely weights and thresholds; every grade counts alike. ``row`` ascends.
+
+        Weights are drawn to zero by ``decay``, spread over all rows, and the more the less a
+        feature tells the grades apart by itself, so that words which documents of a grade share
+        get weights before those of single documents.
 
         The slope of a grade's log-likelihood in the score is 1 - P(> its lower threshold) -
         P(> its upper one), where the outermost thresholds are infinite."""
-        rows, top = len(grades), len(self.thresholds)
-        having = np.stack([np.bincount(place[grades[row] == g], minlength=PLACES) for g in range(top + 1)])
-        expected = having.sum(axis=0) * (np.bincount(grades, minlength=top + 1) / rows)[:, None]
-        clear = (np.abs(having - expected) > CLEAR * np.sqrt(expected + 1)).any(axis=0)[place]
-        place, weight, row = place[clear], weight[clear], row[clear]
-        share = 1 / np.maximum(np.bincount(grades, minlength=top + 1), 1)
-        each = share[grades] / share[grades].sum()
-        # The likelihood's greatest curvature, by power iteration, sets the largest stable step.
-        direction = np.ones(PLACES)
-        for _ in range(12):
-            direction /= np.linalg.norm(direction) + 1e-12
-            along = np.bincount(row, weights=direction[place] * weight, minlength=rows)
-            direction = np.bincount(place, weights=(each * along)[row] * weight, minlength=PLACES)
-        rate = 3 / (0.5 * (np.linalg.norm(direction) + 1))
-        moved, moved_thresholds = np.zeros(PLACES), np.zeros(top)
-        for _ in range(steps):
-            above = np.concatenate([np.ones((rows, 1)), self.tails(place, weight, row, rows), np.zeros((rows, 1))], axis=1)
-            low, high = above[np.arange(rows), grades], above[np.arange(rows), grades + 1]
-            slope = -each * (1 - low - high)
-            gradient = np.bincount(place, weights=slope[row] * weight, minlength=PLACES) + decay * self.weights
-            chance = np.maximum(low - high, 1e-9)
+        rows, top, at = len(grades), len(self.thresholds), np.arange(len(grades))
+        documents = np.bincount(grades, minlength=top + 1)
+        order = np.argsort(place, kind="stable")  # sums over a feature's rows are sums of neighbours
+        used, begin = _runs(place)
+        filled, first = _runs(row)
+        row_of = row[order]
+        having = np.zeros((top + 1, PLACES))
+        for g in range(top + 1 if len(used) else 0):
+            having[g, used] = np.add.reduceat((grades == g).astype(np.float32)[row_of], begin)
+        expected = having.sum(axis=0) * (documents / rows)[:, None]
+        evidence = ((having - expected) ** 2 / (expected + 1)).max(axis=0) ** 2
+        scale = (evidence / (evidence + min(CLEAR**4, evidence.max() + 1e-9))).astype(np.float32)
+        weight = weight * scale[place]
+        weight_of = weight[order]
+        del order, row
+        each = (1 / np.maximum(documents, 1))[grades]
+        each /= each.sum()
+
+        def loss(x: np.ndarray) -> tuple[float, np.ndarray]:
+            thresholds, weights = x[:top], np.zeros(PLACES, np.float32)
+            if (np.diff(thresholds) <= 0).any():
+                return np.inf, x
+            weights[used] = x[top:]
+            score = np.zeros(rows)
+            score[filled] = np.add.reduceat(weights[place] * weight, first) if len(first) else 0
+            above = np.concatenate([np.ones((rows, 1)), sigmoid(score[:, None] - thresholds), np.zeros((rows, 1))], axis=1)
+            low, high = above[at, grades], above[at, grades + 1]
+            chance = np.maximum(low - high, 1e-12)
+            slope = (-each * (1 - low - high)).astype(np.float32)
+            by_feature = np.add.reduceat(slope[row_of] * weight_of, begin) if len(begin) else np.zeros(0)
             down = np.bincount(grades, weights=each * low * (1 - low) / chance, minlength=top + 1)[1:]
             up = np.bincount(grades, weights=each * high * (1 - high) / chance, minlength=top + 1)[:-1]
-            moved = 0.95 * moved - rate * gradient
-            moved_thresholds = 0.95 * moved_thresholds - rate * (down - up)
-            self.weights += moved.astype(np.float32)
-            self.thresholds = np.maximum.accumulate(self.thresholds + moved_thresholds + np.arange(top) * 1e-6)
+            return -(each * np.log(chance)).sum() + decay / rows / 2 * (x @ x), np.concatenate([down - up, by_feature]) + decay / rows * x
+
+        x = minimise(loss, np.concatenate([self.thresholds, np.zeros(len(used))]), steps)
+        self.thresholds = x[:top]
+        self.weights[used] = x[top:] * scale[used]
+
+
+def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values, and where each begins when the values are sorted."""
+    count = np.bincount(values)
+    found = np.flatnonzero(count)
+    return found, (np.cumsum(count) - count)[found]
+
+
+def minimise(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], x: np.ndarray, steps: int, memory: int = 10) -> np.ndarray:
+    """Limited-memory BFGS: ``loss`` gives the value and gradient at a point."""
+    value, gradient = loss(x)
+    past: list[tuple[np.ndarray, np.ndarray]] = []
+    for _ in range(steps):
+        direction, along = gradient.copy(), []
+        for moved, turned in reversed(past):
+            along.append(moved @ direction / (moved @ turned))
+            direction -= along[-1] * turned
+        direction *= past[-1][0] @ past[-1][1] / (past[-1][1] @ past[-1][1]) if past else 1 / (np.linalg.norm(gradient) + 1e-12)
+        for (moved, turned), a in zip(past, reversed(along), strict=True):
+            direction += (a - turned @ direction / (moved @ turned)) * moved
+        length = 1.0
+        while True:
+            tried = x - length * direction
+            new_value, new_gradient = loss(tried)
+            if new_value <= value - 1e-4 * length * (gradient @ direction):
+                break
+            length /= 2
+            if length < 1e-6:
+                return x
+        if (tried - x) @ (new_gradient - gradient) > 1e-12:
+            past = [*past, (tried - x, new_gradient - gradient)][-memory:]
+        settled = value - new_value < 1e-7 * value
+        x, value, gradient = tried, new_value, new_gradient
+        if settled:
+            break
+    return x
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -101,21 +151,31 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 
 def learn_grades(docs: DataFrame, graded: DataFrame, grades: int) -> OrdinalModel:
     """Train a model on ``graded`` (``doc_id``, ``grade`` from 0 to ``grades`` - 1). It is fitted
-    on about ``SAMPLE_DOCUMENTS`` of the graded documents, chosen by a hash of their id. Rows
-    without an id or grade are not used."""
+    on about ``SAMPLE_DOCUMENTS`` documents of each grade, or all if there are fewer, chosen by a
+    hash of their id. Rows without an id or grade are not used."""
     graded = graded.where("doc_id is not null and grade is not null")
-    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) * F.lit(graded.count()) < (SAMPLE_DOCUMENTS << 20)
-    sample = docs.select("doc_id", "text").join(graded.where(chosen), "doc_id")
-    rows = sample.mapInArrow(_pack, "grade int, place binary, weight binary").toArrow()
+    counts = {grade: n for grade, n in graded.groupBy("grade").count().collect()}
+    limit = F.lit(0)
+    for grade, n in counts.items():
+        limit = F.when(F.col("grade") == grade, (SAMPLE_DOCUMENTS << 20) // n + 1).otherwise(limit)
+    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < limit
+    # The sample is bounded, so it goes to the texts and these stay where they are.
+    sample = docs.select("doc_id", "text").join(F.broadcast(graded.where(chosen)), "doc_id")
+    place, weight, row, grade = _collected(sample)
     model = OrdinalModel(grades)
-    if len(rows):
-        place = [np.frombuffer(x.as_py(), np.int32) for x in rows["place"]]
-        weight = np.concatenate([np.frombuffer(x.as_py(), np.float32) for x in rows["weight"]])
-        row = np.repeat(np.arange(len(place)), [len(p) for p in place])
-        model.fit(np.concatenate(place), weight, row, rows["grade"].to_numpy())
+    if len(grade):
+        model.fit(place, weight, row, grade)
     return model
 
 
+def _collected(sample: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Place, weight and row of the features of all texts, and each row's grade."""
+    rows = sample.mapInArrow(_pack, "grade int, place binary, weight binary").toArrow()
+    joined = lambda name, kind: np.concatenate([np.zeros(0, kind), *(np.frombuffer(x.as_py(), kind) for x in rows[name])])
+    size = np.array([len(x.as_py()) // 4 for x in rows["place"]], np.int64)
+    return joined("place", np.int32), joined("weight", np.float32), np.repeat(np.arange(len(size), dtype=np.int32), size), rows["grade"].to_numpy()
+
+
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         raw, bounds = text_buffer(batch.column("text"))

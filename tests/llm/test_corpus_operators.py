@@ -216,3 +216,26 @@ def test_grades_of_unseen_texts(spark, no_docs):
     assert sum(right) >= 285 and len(found) == 902
     assert all(r.tails[0] >= r.tails[1] for r in found.values())
     assert quality_model.learn_grades(no_docs, grades, 3).thresholds.shape == (2,)
+
+
+def test_rare_words_of_a_small_sample_get_weights(spark):
+    rng = random.Random(9)
+    plain = [f"w{i}" for i in range(200)]
+    marks = {0: "vile", 1: "%%%", 2: "fine"}  # made-up signs of the grades; six documents have the first
+    labelled = [0] * 6 + [1] * 30 + [2] * 60
+    write = lambda grade: " ".join(rng.sample(plain, 20) + [marks[grade]] * 3)
+    rows = [(i, write(g)) for i, g in enumerate([*labelled, *[0, 2] * 20])]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    model = quality_model.learn_grades(frame, spark.createDataFrame(list(enumerate(labelled)), "doc_id long, grade int"), 3)
+    clean = {r.doc_id: r.tails[0] for r in quality_model.grade_documents(frame, model).collect()}
+    unseen = range(len(labelled), len(rows))
+    assert max(clean[i] for i in unseen[::2]) < min(clean[i] for i in unseen[1::2])
+
+
+def test_every_grade_is_sampled_by_itself(spark, monkeypatch):
+    taken = []
+    monkeypatch.setattr(quality_model, "SAMPLE_DOCUMENTS", 50)
+    monkeypatch.setattr(quality_model.OrdinalModel, "fit", lambda self, place, weight, row, grades: taken.extend(grades.tolist()))
+    frame = spark.range(2000).selectExpr("id as doc_id", "'some text' as text", "cast(if(id < 40, 0, 1) as int) as grade")
+    quality_model.learn_grades(frame.drop("grade"), frame.drop("text"), 2)
+    assert taken.count(0) == 40 and 20 < taken.count(1) < 90

@@ -76,17 +76,29 @@ def find_spans(text: str) -> list[tuple[int, int, int]]:
     for m in CANDIDATE.finditer(text):
         if m[0].isalpha() or is_allowed(m[0]):
             continue
-        bits = next(b for shape, b in CLASSES if shape.fullmatch(m[0]))
-        span = random_span(m[0], bits)
-        if span:
-            a, b = m.start() + span[0], m.start() + span[1]
-            while at < len(known) and known[at][1] <= m.start():
-                at += 1
-            if not any(x < b and a < y for x, y in known[at:at + 8]):
-                found.append((a, 3, b))
+        while at < len(known) and known[at][1] <= m.start():
+            at += 1
+        for start, end in outside(m.start(), m.end(), known, at):
+            piece = text[start:end]
+            if end - start < WINDOW or piece.isalpha() or is_allowed(piece):
+                continue
+            span = random_span(piece, next(b for shape, b in CLASSES if shape.fullmatch(piece)))
+            if span:
+                found.append((start + span[0], 3, start + span[1]))
     return sorted(found)
 
 
+def outside(start: int, end: int, known: list[tuple[int, int]], at: int) -> Iterator[tuple[int, int]]:
+    """The pieces from ``start`` to ``end`` that no known span, from the one at ``at`` on, covers."""
+    while at < len(known) and known[at][0] < end:
+        if known[at][0] > start:
+            yield start, known[at][0]
+        start = max(start, known[at][1])
+        at += 1
+    if start < end:
+        yield start, end
+
+
 @F.arrow_udf(SPANS)
 def _spans(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
     shape = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])

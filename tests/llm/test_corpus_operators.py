@@ -239,3 +239,12 @@ def test_every_grade_is_sampled_by_itself(spark, monkeypatch):
     frame = spark.range(2000).selectExpr("id as doc_id", "'some text' as text", "cast(if(id < 40, 0, 1) as int) as grade")
     quality_model.learn_grades(frame.drop("grade"), frame.drop("text"), 2)
     assert taken.count(0) == 40 and 20 < taken.count(1) < 90
+
+
+def test_secrets_beside_known_ones_are_found():
+    # Credentials made up for the test.
+    digits, key, odd = "0f3a" * 10, "AKIA" + "Q7" * 8, "zX9qL2mT7vB4nK8wR1cY5hJ3"
+    for text, kind in ((f"commit/{digits}/{odd}", 2), (f"{key}/{odd}", 1)):
+        found = secret_scan.find_spans(text)
+        assert [k for _, k, _ in found] == [kind, 3] and text[found[1][0] : found[1][2]].endswith(odd)
+        assert odd not in secret_scan.mask_text(text)

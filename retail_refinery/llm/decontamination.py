@@ -49,8 +49,10 @@ class ItemIndex:
             low = np.searchsorted(self.key, values[maybe], side="left")
             high = np.searchsorted(self.key, values[maybe], side="right")
             hit = high > low
+            low, high = low[hit], high[hit]
             row = np.searchsorted(edges, maybe[hit], side="right") - 1
-            pairs = {(r, int(i)) for r, x, y in zip(row.tolist(), low[hit], high[hit], strict=True) for i in self.item[x:y]}
+            once = np.unique(row * (len(self.key) + 1) + low, return_index=True)[1]  # a short item can repeat in a text
+            pairs = {(r, int(i)) for r, x, y in zip(row[once].tolist(), low[once], high[once], strict=True) for i in self.item[x:y]}
             whole: dict[int, np.ndarray] = {}
             for r, i in sorted(pairs):
                 if r not in whole:
@@ -65,8 +67,8 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, width: int = 5
     ``width``-word shingles or more: ``doc_id``, ``item_id``, ``shared`` and ``item_shingles``.
 
     Words are letters and digits in lower case, so case, punctuation and line breaks don't matter.
-    An item of fewer words is found in documents of just these words. Null or empty texts match
-    nothing. Rows without doc_id or item_id are left out, repeated rows give one pair. The
+    An item of fewer words is one shingle of its own length, found anywhere in a document. Null or
+    empty texts match nothing. Rows without doc_id or item_id are left out, repeated rows give one pair. The
     benchmark is searched for in passes of bounded size, each over all documents.
     """
     items = benchmark.where("item_id is not null and text is not null").select(
@@ -79,15 +81,23 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, width: int = 5
     found = None
     for turn in range(passes):
         some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == turn).toArrow()
-        index = ItemIndex(some["item_id"].to_numpy(), some["text"].combine_chunks(), width, percent)
-        hits = texts.mapInArrow(_search(index), "doc_id long, item_id long, shared long, item_shingles long")
+        ids, item_texts = some["item_id"].to_numpy(), some["text"].combine_chunks()
+        length = np.minimum(word_counts(item_texts), width)
+        indexes = [ItemIndex(ids[length == n], item_texts.filter(pa.array(length == n)), int(n), percent) for n in np.unique(length[length > 0])]
+        hits = texts.mapInArrow(_search(indexes), "doc_id long, item_id long, shared long, item_shingles long")
         found = hits if found is None else found.union(hits)
     return found.groupBy("doc_id", "item_id").agg(F.max("shared").alias("shared"), F.max("item_shingles").alias("item_shingles"))
 
 
-def _search(index: ItemIndex):
+def word_counts(texts: pa.Array) -> np.ndarray:
+    raw, bounds = text_buffer(texts)
+    found = [np.diff(words(raw, bounds[a : b + 1], NOT_ALPHANUMERIC)[3]) for a, b in slices(bounds)]
+    return np.concatenate([np.zeros(0, np.int64), *found])
+
+
+def _search(indexes: list[ItemIndex]):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch, index in ((batch, index) for batch in batches for index in indexes):
             found = np.array(list(index.search(batch.column("text"))), np.int64).reshape(-1, 4)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(found[:, 0])), pa.array(index.ids[found[:, 1]]), pa.array(found[:, 2]), pa.array(found[:, 3])],

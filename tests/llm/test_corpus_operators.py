@@ -248,3 +248,11 @@ def test_secrets_beside_known_ones_are_found():
         found = secret_scan.find_spans(text)
         assert [k for _, k, _ in found] == [kind, 3] and text[found[1][0] : found[1][2]].endswith(odd)
         assert odd not in secret_scan.mask_text(text)
+
+
+def test_short_benchmark_items_inside_longer_documents(spark):
+    texts = ["so the Quick, fox ran; the quick fox won", "the quick brown fox", "quick", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "quick fox"), (2, "Brown!"), (3, "the quick brown fox")], "item_id long, text string")
+    found = decontamination.contaminated_documents(docs, benchmark).collect()
+    assert sorted(map(tuple, found)) == [(0, 1, 1, 1), (1, 2, 1, 1), (1, 3, 1, 1)]

@@ -62,22 +62,24 @@ def range_signatures(values: np.ndarray, bounds: np.ndarray, percent: int) -> tu
     """Signatures of the hash ranges of each row's sorted distinct values, their rows, and for
     each row how many signatures it shares with any linked set at least.
 
-    A set is cut once for its own size band, and once for the next band if a set there can be
+    A set is cut once for its own size band, and once for each later band in which a set can be
     similar enough. There are ``spare`` + 1 more ranges than a linked pair can differ in, so it
     agrees on that many, of which some could be empty on both sides: no more than either set
     has. Sets with more empty ranges than ``spare`` are cut again by further hashes.
+    Below 80 % a set can be much smaller than a band it is cut for and leave more ranges empty,
+    so there are more to spare.
     """
     starts, ranges = size_bands(percent)
     size = np.diff(bounds)
     found_rows, found = [], []
     least = np.full(len(size), 1 << 30)
     own = np.searchsorted(starts, size, side="right") - 1
-    following = own + 1
-    reaches = (size > 0) & (100 * size >= percent * starts[following])
-    for band, rows in ((own, np.flatnonzero(size > 0)), (following, np.flatnonzero(reaches))):
+    band, rows = own, np.flatnonzero(size > 0)
+    while len(rows):
+        reached = rows
         turn = 0
         while len(rows):
-            spare = ranges[band[rows]] // 4 + (ranges[band[rows]] > 1)
+            spare = ranges[band[rows]] // (4 if percent >= 80 else 1) + (ranges[band[rows]] > 1)
             n_ranges = ranges[band[rows]] + spare
             at = np.repeat(bounds[rows] - np.concatenate([[0], np.cumsum(size[rows])[:-1]]), size[rows])
             local = np.repeat(np.arange(len(rows)), size[rows])
@@ -99,6 +101,8 @@ def range_signatures(values: np.ndarray, bounds: np.ndarray, percent: int) -> tu
             least[rows] = np.minimum(least[rows], np.maximum(spare + 1 - empty, 1))
             rows = rows[empty > spare]
             turn += 1
+        band = band + 1
+        rows = reached[100 * size[reached] >= percent * starts[band[reached]]]
     if not found:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), least
     return np.concatenate(found).view(np.int64), np.concatenate(found_rows), least

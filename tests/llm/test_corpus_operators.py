@@ -256,3 +256,12 @@ def test_short_benchmark_items_inside_longer_documents(spark):
     benchmark = spark.createDataFrame([(1, "quick fox"), (2, "Brown!"), (3, "the quick brown fox")], "item_id long, text string")
     found = decontamination.contaminated_documents(docs, benchmark).collect()
     assert sorted(map(tuple, found)) == [(0, 1, 1, 1), (1, 2, 1, 1), (1, 3, 1, 1)]
+
+
+@pytest.mark.parametrize(("small", "large", "percent"), [(7, 10, 70), (50, 63, 79)])
+def test_linked_sets_two_size_bands_apart_share_signatures(small, large, percent):
+    for seed in range(20):
+        values = np.random.default_rng(seed).integers(0, 1 << 63, large).astype(np.uint64)
+        both = np.concatenate([np.sort(values[:small]), np.sort(values)])
+        signature, row, least = similar_documents.range_signatures(both, np.array([0, small, small + large]), percent)
+        assert len(np.intersect1d(signature[row == 0], signature[row == 1])) >= least.max()

@@ -55,6 +55,12 @@ class _Powers:
                 setattr(cls, name, np.multiply.accumulate(steps))
 
 
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of the polynomial's base, and their inverses."""
+    _Powers.reach(n)
+    return _Powers.up[:n], _Powers.down[:n]
+
+
 def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a string column and the row bounds in them; nulls are empty."""
     column = column.cast(pa.large_string())
@@ -153,3 +159,31 @@ def shingle_sets(
     for a, b in slices(bounds):
         hashed, _, _, first = words(raw, bounds[a : b + 1], ends_word)
         yield a, b, *distinct_sorted(*shingles(hashed, first, width))
+
+
+def word_end(raw: np.ndarray, at: int, high: int, ends_word: np.ndarray) -> int:
+    """Where the first word ends that reaches beyond ``at``; ``high`` if the text does before."""
+    for block in range(at, high, 4096):
+        inside = ~ends_word[raw[block : min(block + 4097, high)]]
+        closes = np.flatnonzero(inside[:-1] & ~inside[1:])
+        if len(closes):
+            return block + int(closes[0]) + 1
+    return high
+
+
+def pieces(raw: np.ndarray, bounds: np.ndarray, ends_word: np.ndarray, width: int) -> Iterator[tuple[int, np.ndarray, int]]:
+    """Like ``slices``, but a long text comes in pieces of about ``SLICE_BYTES``, so that working
+    arrays stay small: first row, bounds of its texts, and where the next piece begins. A piece
+    holds the first ``width`` - 1 words of the next, so runs of ``width`` words are whole; those
+    that start in the next piece are to be left to it."""
+    for a, b in slices(bounds):
+        low, high = int(bounds[a]), int(bounds[b])
+        if b - a > 1 or high - low <= SLICE_BYTES:
+            yield a, bounds[a : b + 1], high
+            continue
+        while low < high:
+            after = end = word_end(raw, min(low + SLICE_BYTES, high), high, ends_word)
+            for _ in range(width - 1):
+                end = word_end(raw, end, high, ends_word)
+            yield a, np.array([low, end]), after
+            low = after

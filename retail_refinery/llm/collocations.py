@@ -1,11 +1,11 @@
 """Find word sequences that occur together far more often than their parts do apart.
 
 Phrases are counted by fingerprint. Prefix sums of a polynomial over a text's words give the
-fingerprint of any run of words by one subtraction. Longer phrases are counted only where the
-phrases of one word less that they begin and end with are frequent, so rare combinations, most
-of any corpus, never leave the task that reads them. Each fingerprint keeps a pointer to a document that has it. Only there are
-frequent phrases read as text, and their text confirms that all occurrences were the same phrase;
-fingerprints that fail this are counted again by text.
+fingerprint of any run of words by one subtraction. Pairs are counted only if both words are
+frequent, and longer phrases if all their pairs are, so rare combinations, most of any corpus,
+never leave the task that reads them. Each fingerprint points to a document that has it. Only
+there are frequent phrases read as text, and their text confirms that all occurrences were the
+same phrase; fingerprints that fail this are counted again by text.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ from retail_refinery.llm.storage import checkpointed
 
 #: Words of the longest phrase.
 LONGEST = 4
+#: Phrases that a task holds before it adds up equal ones.
+HELD_PHRASES = 1 << 21
 UNKNOWN_LANGUAGE = "und"
 #: No phrase reaches over one of these; they, spaces and tabs end a word.
 SEPARATORS = ".,;:!?\n\v\f\r"
@@ -50,14 +52,18 @@ class Piece:
         up, self.down = powers(len(hashed) + 1)
         self.total = _sums(hashed * up[:-1])
         # Something else about each word, to tell phrases apart that share a fingerprint.
-        look = raw[self.start] * np.uint64(7) + raw[self.end - 1] + (self.end - self.start).astype(np.uint64) * np.uint64(65599)
+        look = _LOWER[raw[self.start]] * np.uint64(7) + _LOWER[raw[self.end - 1]] + (self.end - self.start).astype(np.uint64) * np.uint64(65599)
         self.look = _sums(mix(hashed ^ mix(look)) * up[:-1])
 
-    def phrases(self, n: int) -> np.ndarray:
-        """First words of all phrases of ``n`` words. Every word starts one of none."""
-        more = max(n - 1, 0)
-        at = np.arange(min(self.counted, max(len(self.part) - more, 0)))
-        return at[self.part[at] == self.part[at + more]]
+    def phrases(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """First words of all phrases of ``n`` words, and how often each counts. The empty phrase
+        starts each text and counts its words."""
+        at = np.arange(min(self.counted, max(len(self.part) - max(n, 1) + 1, 0)))
+        if n == 0:
+            at = _begins(self.row[at])
+            return at, np.diff(at, append=self.counted)
+        at = at[self.part[at] == self.part[at + n - 1]]
+        return at, np.ones(len(at), np.int64)
 
     def marks(self, at: np.ndarray, n: int) -> np.ndarray:
         """Fingerprints of the phrases of ``n`` words from ``at`` on, different in each language."""
@@ -85,32 +91,43 @@ def _pieces(batch: pa.RecordBatch, bits: int) -> Iterator[tuple[int, Piece]]:
         yield a, Piece(raw, edges, after, languages[a : a + len(edges) - 1], bits)
 
 
-def _groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """An order that puts equal keys together, and where each group begins in it."""
+def _begins(ordered: np.ndarray) -> np.ndarray:
+    """Where each group of equal neighbours begins."""
+    return np.flatnonzero(np.concatenate([np.ones(min(len(ordered), 1), bool), ordered[1:] != ordered[:-1]]))
+
+
+def _sum_equal(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """A place of each distinct key, and the sums of ``values`` over all its places."""
     order = np.argsort(keys)
-    ordered = keys[order]
-    return order, np.flatnonzero(np.concatenate([np.ones(min(len(keys), 1), bool), ordered[1:] != ordered[:-1]]))
+    begin = _begins(keys[order])
+    return order[begin], *(np.add.reduceat(v[order], begin) if len(begin) else v for v in values)
+
 
+def _count(lengths: list[int], known: int, frequent: BitFilter | None, bits: int):
+    """Arrow function: counts of the phrases of some lengths in which all phrases of ``known``
+    words may be ``frequent``."""
 
-def _count(lengths: list[int], frequent: BitFilter | None, bits: int):
-    """Arrow function: counts of the phrases of some lengths, if both phrases of one word less in
-    them may be ``frequent``."""
+    def summed(batch: pa.RecordBatch, found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        mark, times, check, row = (np.concatenate(x) for x in zip(*found, strict=True))
+        at, n, checks = _sum_equal(mark, times, check * times)
+        columns = [pa.array(mark[at]), pa.array(n), pa.array(checks), batch.column("doc_id").take(pa.array(row[at]))]
+        return pa.RecordBatch.from_arrays(columns, ["mark", "n", "checks", "doc_id"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(np.zeros(0, np.int64),) * 3]
+            found = []
             for a, piece in _pieces(batch, bits):
                 for n in lengths:
-                    at = piece.phrases(n)
-                    for skip in (0, 1) if frequent else ():
-                        at = at[frequent.may_have(piece.marks(at + skip, n - 1))]
-                    found.append((piece.marks(at, n), piece.checks(at, n), a + piece.row[at]))
-            mark, check, row = (np.concatenate(x) for x in zip(*found, strict=True))
-            order, begin = _groups(mark)
-            checks = np.add.reduceat(check[order], begin) if len(begin) else begin
-            columns = [mark[order[begin]], np.diff(begin, append=len(mark)), checks]
-            document = batch.column("doc_id").take(pa.array(row[order[begin]]))
-            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), document], ["mark", "n", "checks", "doc_id"])
+                    at, times = piece.phrases(n)
+                    for skip in range(n - known + 1) if frequent else ():
+                        keep = frequent.may_have(piece.marks(at + skip, known))
+                        at, times = at[keep], times[keep]
+                    found.append((piece.marks(at, n), times, piece.checks(at, n), a + piece.row[at]))
+                if sum(len(f[0]) for f in found) >= HELD_PHRASES:
+                    yield summed(batch, found)
+                    found = []
+            if found:
+                yield summed(batch, found)
 
     return count
 
@@ -125,15 +142,13 @@ def _read(wanted: BitFilter, pointed: BitFilter | None, bits: int):
                 batch = batch.filter(pa.array(pointed.may_have(batch.column("doc_id").to_numpy())))
             for a, piece in _pieces(batch, bits):
                 for n in range(LONGEST + 1):
-                    at = piece.phrases(n)
+                    at, times = piece.phrases(n)
                     mark = piece.marks(at, n)
                     keep = wanted.may_have(mark)
-                    at, mark = at[keep], mark[keep]
+                    at, mark, times = at[keep], mark[keep], times[keep]
                     check = piece.checks(at, n)
-                    order, begin = _groups(mark.view(np.uint64) ^ mix(check.astype(np.uint64)))
-                    first = order[begin]
+                    first, times = _sum_equal(mark.view(np.uint64) ^ mix(check.astype(np.uint64)), times)
                     texts = [piece.text(i, n) for i in at[first].tolist()]
-                    times = np.diff(begin, append=len(at))
                     language = batch.column("lang").take(pa.array(a + piece.row[at[first]]))
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(mark[first]), pa.array(check[first]), language, pa.array(texts, pa.string()), pa.array(times)],
@@ -150,9 +165,9 @@ def frequent_phrases(docs: DataFrame, least: int, bits: int = 64) -> DataFrame:
     ``docs`` has ``doc_id``, ``lang`` and ``text``, the first two without nulls. ``bits``: width of a fingerprint.
     """
     levels, frequent = [], None
-    for lengths in ([0, 1], *([n] for n in range(2, LONGEST + 1))):
+    for lengths in ([0, 1], [2], list(range(3, LONGEST + 1))):
         counted = (
-            docs.mapInArrow(_count(lengths, frequent, bits), "mark long, n long, checks long, doc_id long")
+            docs.mapInArrow(_count(lengths, lengths[0] - 1, frequent, bits), "mark long, n long, checks long, doc_id long")
             .groupBy("mark").agg(F.sum("n").alias("n"), F.sum("checks").alias("checks"), F.min("doc_id").alias("doc_id"))
             .where(F.col("n") >= least)
             .transform(checkpointed)

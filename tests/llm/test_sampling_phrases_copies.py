@@ -115,6 +115,14 @@ def test_collocations_match_direct_counts(texts, docs, no_docs, bits):
         assert collocations.collocations(no_docs).count() == 0
 
 
+def test_phrases_in_capitals_have_the_same_fingerprint_and_check():
+    raw = np.frombuffer(b"New YORK. new york", np.uint8)
+    piece = collocations.Piece(raw, np.array([0, 9, 18]), 18, np.zeros(2, np.uint64), 64)
+    at = piece.phrases(2)[0]
+    assert at.tolist() == [0, 2]
+    assert len(set(piece.marks(at, 2).tolist())) == len(set(piece.checks(at, 2).tolist())) == 1
+
+
 def test_exact_copies_match_direct_grouping(texts, docs, no_docs):
     groups = defaultdict(list)
     for i, text in enumerate(texts):

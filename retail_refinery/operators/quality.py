@@ -9,10 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: Parts in which orphan keys are counted and put in order.
+SUMMARY_PARTS = 1024
+
+
 class GateFailed(RuntimeError):
     """Raised when a data-quality gate fails; nothing has been written."""
 
@@ -51,16 +55,17 @@ def orphan_summary(orphans: DataFrame, examples: int = 10) -> DataFrame:
     """One row: ``orphan_keys`` (count) and ``examples``, the smallest non-null orphan keys in
     text order joined by ',' (empty when none).
 
-    The examples come from a distributed top-k, so only ``examples`` keys ever meet in one
-    task; they are attached as a scalar subquery rather than a join."""
-    smallest = (
-        orphans.where(F.col("key").isNotNull())
-        .orderBy("key")
-        .limit(examples)
-        .agg(F.concat_ws(",", F.array_sort(F.collect_list("key"))).alias("examples"))
+    The keys are read once: each of ``SUMMARY_PARTS`` parts gives its count and its own smallest
+    keys, so only these meet in one task."""
+    part = Window.partitionBy("part")
+    first = (
+        orphans.select("key", F.pmod(F.xxhash64("key"), F.lit(SUMMARY_PARTS)).alias("part"))
+        .select("key", F.count(F.lit(1)).over(part).alias("n"), F.row_number().over(part.orderBy(F.asc_nulls_last("key"))).alias("place"))
+        .where(F.col("place") <= examples)
     )
-    return orphans.agg(F.count(F.lit(1)).alias("orphan_keys")).select(
-        "orphan_keys", F.coalesce(smallest.scalar(), F.lit("")).alias("examples")
+    return first.agg(
+        F.coalesce(F.sum(F.when(F.col("place") == 1, F.col("n"))), F.lit(0)).alias("orphan_keys"),
+        F.concat_ws(",", F.slice(F.array_sort(F.collect_list("key")), 1, examples)).alias("examples"),
     )
 
 

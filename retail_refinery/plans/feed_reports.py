@@ -123,6 +123,8 @@ FROM e JOIN r ON e.order_id = r.order_id AND r.rn = 1 GROUP BY 1, 2
 
 
 UPSERT_COLUMNS = [*ORDER_COLUMNS, "last_exported_at"]
+#: What the stored table keeps of an order: also which snapshot of that time it has.
+STORED_COLUMNS = [*UPSERT_COLUMNS, "last_export_id"]
 
 
 def typed_feed(feed: DataFrame) -> DataFrame:
@@ -134,26 +136,24 @@ def typed_feed(feed: DataFrame) -> DataFrame:
     )
 
 
+def _as_stored(orders: DataFrame) -> DataFrame:
+    """Orders with the columns of the stored table; those that no feed has touched lack a version."""
+    missing = {"last_exported_at": "timestamp_ntz", "last_export_id": "long"}
+    return orders.select(*ORDER_COLUMNS, *[F.col(c) if c in orders.columns else F.lit(None).cast(t).alias(c) for c, t in missing.items()])
+
+
 def upsert_orders(stored: DataFrame, feed: DataFrame) -> DataFrame:
     """Merge feed snapshots into stored typed orders by ``order_id``.
 
-    An order in the feed takes its latest snapshot and ``last_exported_at``; other orders keep
-    their stored row. The version compared is (``exported_at``, ``export_id``), so a late
+    An order in the feed takes its latest snapshot, with ``last_exported_at`` and
+    ``last_export_id``; other orders keep their stored row. Versions compare by both, so a late
     older snapshot never replaces a newer one and applying a feed twice changes nothing."""
-    version = F.struct(F.col("exported_at").alias("t"), F.col("export_id").alias("i"))
-    updates = typed_feed(feed).withColumn("version", version).withColumn("last_exported_at", F.col("exported_at"))
-    target = stored.select(*ORDER_COLUMNS, "last_exported_at") if "last_exported_at" in stored.columns else stored.select(
-        *ORDER_COLUMNS
-    ).withColumn("last_exported_at", F.lit(None).cast("timestamp_ntz"))
-    target = target.withColumn(
-        "version",
-        F.when(
-            F.col("last_exported_at").isNotNull(),
-            F.struct(F.col("last_exported_at").alias("t"), F.lit(None).cast("long").alias("i")),
-        ).cast(updates.schema["version"].dataType),
+    updates = typed_feed(feed).withColumnsRenamed({"exported_at": "last_exported_at", "export_id": "last_export_id"})
+    version = F.when(F.col("last_exported_at").isNotNull(), F.struct("last_exported_at", "last_export_id"))
+    merged = merge_latest(
+        _as_stored(stored).withColumn("version", version), updates.select(*STORED_COLUMNS).withColumn("version", version), "order_id", "version"
     )
-    merged = merge_latest(target, updates.select(*UPSERT_COLUMNS, "version"), "order_id", "version")
-    return merged.select(*UPSERT_COLUMNS)
+    return merged.select(*STORED_COLUMNS)
 
 
 PARTITION_COLUMN = "purchase_month"
@@ -168,10 +168,8 @@ def _with_month(df: DataFrame) -> DataFrame:
 def store_orders(stored: DataFrame, path: str) -> None:
     """Write typed orders (with ``last_exported_at``) partitioned by purchase month, replacing
     the whole table whatever the session's partition overwrite mode."""
-    if "last_exported_at" not in stored.columns:
-        stored = stored.withColumn("last_exported_at", F.lit(None).cast("timestamp_ntz"))
     (
-        _with_month(stored.select(*UPSERT_COLUMNS))
+        _with_month(_as_stored(stored))
         .hint("rebalance", PARTITION_COLUMN)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
@@ -192,10 +190,11 @@ def upsert_orders_in_place(spark: SparkSession, path: str, feed: DataFrame) -> N
     no row moves between partitions and every rewritten partition gets all its rows back. New
     snapshots mostly concern recent orders, so a merge touches a few recent months instead of
     the whole table. Spark stages the rewritten months and swaps them in when the job commits
-    (dynamic partition overwrite), so readers never see a half-merged month."""
+    (dynamic partition overwrite). Folders are swapped one by one, so a query that runs at that
+    moment can miss a month; let readers wait for the load."""
     stored = spark.read.parquet(path)
     changed_ids = feed.select("order_id").distinct()
-    updates = _with_month(upsert_orders(stored.limit(0).select(*UPSERT_COLUMNS), feed))
+    updates = _with_month(upsert_orders(stored.limit(0), feed))
     touched = (
         stored.join(changed_ids, "order_id", "left_semi")
         .select(PARTITION_COLUMN)
@@ -206,7 +205,7 @@ def upsert_orders_in_place(spark: SparkSession, path: str, feed: DataFrame) -> N
     # Orders stored without a purchase month have a partition too, and stay in it.
     placement = current.select("order_id", F.col(PARTITION_COLUMN).alias("_stored_in"), F.lit(True).alias("_stored"))
     merged = (
-        _with_month(upsert_orders(current.select(*UPSERT_COLUMNS), feed))
+        _with_month(upsert_orders(current, feed))
         .join(placement, "order_id", "left")
         .withColumn(PARTITION_COLUMN, F.when(F.col("_stored"), F.col("_stored_in")).otherwise(F.col(PARTITION_COLUMN)))
         .drop("_stored_in", "_stored")

@@ -9,6 +9,9 @@ in one task, so large exports should arrive as many files.
 
 from __future__ import annotations
 
+import csv
+import re
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from urllib.parse import unquote
 
@@ -20,6 +23,7 @@ from pyspark.sql.types import (
     IntegerType,
     LongType,
     StringType,
+    StructField,
     StructType,
     TimestampNTZType,
 )
@@ -27,6 +31,9 @@ from pyspark.sql.types import (
 from retail_refinery.functions.parse import parse_amount, parse_timestamp
 from retail_refinery.functions.text import nullify_missing
 
+#: Files whose headers are read at once.
+HEADER_READERS = 32
+
 _TEXT_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -53,19 +60,46 @@ def _coerce(name: str, data_type) -> F.Column:
     return text.try_cast(data_type).alias(name)
 
 
-def _files_by_header(spark: SparkSession, path: str | list[str]) -> list[list[str]]:
-    """The files of ``path``, grouped by their header line; only paths come to the driver."""
-    lines = (
-        spark.read.text(path)
-        .select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"))
-        .withColumn("line", F.monotonically_increasing_id())
-        .where(F.trim("value") != "")
-    )
-    headers = lines.groupBy("file").agg(F.min_by("value", F.struct("block", "line")).alias("header"))
+def literal_path(path: str) -> str:
+    """``path`` as a pattern that matches only itself, whatever brackets or stars its name has."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def _header(spark: SparkSession, path: str) -> str:
+    """The first line with text of a file, with its quoted line breaks; the rest isn't read."""
+    java = spark.sparkContext._jvm
+    file, conf = java.org.apache.hadoop.fs.Path(path), spark._jsparkSession.sessionState().newHadoopConf()
+    codec = java.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(file)
+    stream = file.getFileSystem(conf).open(file)
+    reader = java.java.io.BufferedReader(java.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8"))
+    try:
+        line = reader.readLine()
+        while line is not None and not line.strip():
+            line = reader.readLine()
+        while line is not None and line.count('"') % 2 and (more := reader.readLine()) is not None:
+            line += "\n" + more
+        return line or ""
+    finally:
+        reader.close()
+
+
+def _header_schema(header: str) -> StructType:
+    """Text columns named by a header. Names that repeat get their place added, missing ones are ``_c0`` etc."""
+    names = next(csv.reader([header.lstrip("\ufeff")], doublequote=True), [])
+    lowered = [n.lower() for n in names]
+    unique = [f"_c{i}" if not n else n if lowered.count(n.lower()) == 1 else f"{n}{i}" for i, n in enumerate(names)]
+    return StructType([StructField(n, StringType()) for n in unique])
+
+
+def _files_by_header(spark: SparkSession, files: list[str]) -> dict[str, list[str]]:
+    """Files grouped by their header line. Those without text are left out."""
+    with ThreadPoolExecutor(HEADER_READERS) as readers:
+        headers = list(readers.map(lambda f: _header(spark, f), files))
     groups: dict[str, list[str]] = {}
-    for row in sorted(headers.collect()):
-        groups.setdefault(row["header"], []).append(unquote(row["file"]))
-    return list(groups.values())
+    for file, header in zip(files, headers, strict=True):
+        if header:
+            groups.setdefault(header, []).append(literal_path(file))
+    return groups
 
 
 def read_csv(
@@ -79,8 +113,8 @@ def read_csv(
     """Read CSV files, each with a header line of its own.
 
     Spark takes the header of one file for all, so files whose columns differ in order are read
-    apart and united by name. Finding them takes a pass over the lines; ``same_header=True``
-    leaves it out for files that are known to agree.
+    apart and united by name. To find them, the first line of each file is read beforehand;
+    ``same_header=True`` leaves that out for files that are known to agree.
 
     With ``schema``, its columns are selected by header name and coerced to its types; with
     ``columns``, those columns are selected as text; otherwise every column is returned as text.
@@ -91,11 +125,16 @@ def read_csv(
         .option("multiLine", str(multi_line).lower())
         .option("inferSchema", "false")
     )
-    groups = [] if same_header else _files_by_header(spark, path)
-    if len(groups) > 1:
-        raw = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [reader.load(files) for files in groups])
-    else:
-        raw = reader.load(path)
+    # Spark finds columns itself only in files whose names are no patterns, so it is told them.
+    files = sorted(unquote(f) for f in spark.read.text(path).inputFiles())
+    if same_header:
+        files = next(([f] for f in files if _header(spark, f)), [])
+    groups = _files_by_header(spark, files)
+    if same_header or len(groups) == 1:
+        groups = dict.fromkeys(groups, path)
+    parts = [reader.schema(_header_schema(header)).load(found) for header, found in groups.items()]
+    wanted = schema.names if schema is not None else columns or []
+    raw = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts or [spark.createDataFrame([], _header_schema(",".join(wanted)))])
     if schema is not None:
         return raw.select(*[_coerce(f.name, f.dataType) for f in schema.fields])
     names = columns if columns is not None else raw.columns

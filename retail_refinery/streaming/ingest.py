@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType, TimestampType
 
 from retail_refinery.schemas import ORDER_COLUMNS
-from retail_refinery.sources.csv import read_csv
+from retail_refinery.sources.csv import literal_path, read_csv
 from retail_refinery.streaming.changelog import BATCH_COLUMN, read_log, run_available
 
 
@@ -33,7 +33,7 @@ BINARY_FILE_SCHEMA = StructType(
 def _ingest_batch(table_dir: str):
     def write(files: DataFrame, batch_id: int) -> None:
         # The batch holds file paths only (metadata, bounded by maxFilesPerTrigger).
-        paths = [r["path"] for r in files.select("path").collect()]
+        paths = [literal_path(r["path"]) for r in files.select("path").collect()]
         if not paths:
             return
         rows = read_csv(files.sparkSession, paths, columns=ORDER_COLUMNS)

@@ -1,4 +1,5 @@
 import datetime as dt
+import gzip
 
 from pyspark.sql import functions as F
 
@@ -26,6 +27,17 @@ def test_csv_files_bind_by_their_own_headers(spark, tmp_path):
         assert sorted(map(tuple, df.collect())) == [("c1", "x"), ("c2", "y"), ("c3", "z")]
 
 
+def test_csv_names_with_pattern_characters_and_compressed_files(spark, tmp_path):
+    # Invented rows: headers differ, so each group of files is read by its own paths.
+    (tmp_path / "a [1].csv").write_text("\n\ncustomer_id,customer_city\nc1,x\n")
+    (tmp_path / "a {2}*?.csv").write_text("customer_city,customer_id\ny,c2\n")
+    (tmp_path / "b%20\\1.csv").write_text("customer_city,customer_id\nw,c4\n")
+    (tmp_path / "c.csv.gz").write_bytes(gzip.compress(b"customer_city,customer_id\nz,c3\n"))
+    (tmp_path / "empty.csv").write_text("")
+    df = read_csv(spark, str(tmp_path), columns=["customer_id", "customer_city"])
+    assert sorted(map(tuple, df.collect())) == [("c1", "x"), ("c2", "y"), ("c3", "z"), ("c4", "w")]
+
+
 def test_csv_schema_coercion(spark, tmp_path):
     path = tmp_path / "o.csv"
     head = fixtures.ORDERS_CSV.splitlines()[0]

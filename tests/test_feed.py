@@ -70,6 +70,20 @@ def test_upsert_inserts_replaces_and_is_idempotent(spark):
     assert upsert_orders(once, older).where(F.col("order_id") == "a").first()["order_status"] == "delivered"
 
 
+def test_snapshots_of_one_time_compare_by_their_number(spark, tmp_path):
+    from retail_refinery.plans.feed_reports import read_stored_orders, store_orders, upsert_orders_in_place
+
+    # Invented snapshots of the same time: number 3 arrives in a later feed than number 5.
+    feed = lambda *rows: spark.createDataFrame(list(rows), FEED_SCHEMA)
+    path = str(tmp_path / "orders")
+    store_orders(typed_orders(feed(snapshot(0, 0, "b", "created")).drop("export_id", "exported_at")), path)
+    upsert_orders_in_place(spark, path, feed(snapshot(5, 1, "a", "canceled")))
+    upsert_orders_in_place(spark, path, feed(snapshot(3, 1, "a", "created"), snapshot(4, 2, "b", "created")))
+    assert {r["order_id"]: r["order_status"] for r in read_stored_orders(spark, path).collect()} == {"a": "canceled", "b": "created"}
+    upsert_orders_in_place(spark, path, feed(snapshot(6, 1, "a", "shipped")))
+    assert read_stored_orders(spark, path).where("order_id = 'a'").first()["order_status"] == "shipped"
+
+
 def test_in_place_upsert_rewrites_touched_months_only(spark, tmp_path):
     import os
 

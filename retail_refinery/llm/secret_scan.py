@@ -28,9 +28,12 @@ CLASSES = (
     (re.compile(r"[0-9A-Za-z+/_=-]+"), 3.7),
 )
 WINDOW = 20
-#: Harmless strings: identifiers in the 8-4-4-4-12 form, and placeholders.
-ALLOWED = re.compile(
-    r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|.*(example|placeholder|xxxx|0123456789|abcdefgh).*", re.IGNORECASE
+#: Signs of a made-up key, which make all of a string harmless if they are inside a word of it.
+PLACEHOLDER = re.compile(r"example|placeholder|xxxx|0123456789|abcdefgh", re.IGNORECASE)
+#: Harmless parts of a string, which say nothing about the others: identifiers in the 8-4-4-4-12
+#: form, and placeholders that are words of their own.
+HARMLESS = re.compile(
+    r"(?<![0-9a-z])([0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}|example|placeholder|x{4,}|0123456789|abcdefgh)(?![0-9a-z])", re.IGNORECASE
 )
 PARTS = re.compile(r"[-+/_=]+")
 
@@ -62,8 +65,8 @@ def random_span(text: str, bits: float) -> tuple[int, int] | None:
 
 
 def is_allowed(text: str) -> bool:
-    """Known harmless forms, and words, dates, paths and slugs: every part all letters or all digits."""
-    return all(p.isalpha() or p.isdigit() for p in PARTS.split(text) if p) or bool(ALLOWED.fullmatch(text))
+    """Made-up keys, and words, dates, paths and slugs: every part all letters or all digits."""
+    return all(p.isalpha() or p.isdigit() for p in PARTS.split(text) if p) or bool(PLACEHOLDER.search(text))
 
 
 def find_spans(text: str) -> list[tuple[int, int, int]]:
@@ -74,11 +77,13 @@ def find_spans(text: str) -> list[tuple[int, int, int]]:
     known = sorted((a, b) for a, _, b in found)
     at = 0
     for m in CANDIDATE.finditer(text):
-        if m[0].isalpha() or is_allowed(m[0]):
+        if m[0].isalpha():
             continue
         while at < len(known) and known[at][1] <= m.start():
             at += 1
-        for start, end in outside(m.start(), m.end(), known, at):
+        harmless = [h.span() for h in HARMLESS.finditer(text, m.start(), m.end())]
+        free = [piece for part in outside(m.start(), m.end(), known, at) for piece in outside(*part, harmless, 0)]
+        for start, end in free:
             piece = text[start:end]
             if end - start < WINDOW or piece.isalpha() or is_allowed(piece):
                 continue
@@ -91,6 +96,9 @@ def find_spans(text: str) -> list[tuple[int, int, int]]:
 def outside(start: int, end: int, known: list[tuple[int, int]], at: int) -> Iterator[tuple[int, int]]:
     """The pieces from ``start`` to ``end`` that no known span, from the one at ``at`` on, covers."""
     while at < len(known) and known[at][0] < end:
+        if known[at][1] <= start:
+            at += 1
+            continue
         if known[at][0] > start:
             yield start, known[at][0]
         start = max(start, known[at][1])

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from retail_refinery.llm.bit_filter import BitFilter
 from retail_refinery.llm.components import connected_components
 from retail_refinery.llm.hashing import mix, shingle_sets
 from retail_refinery.llm.storage import checkpointed
@@ -278,6 +279,16 @@ def _group_pairs(shared: DataFrame, grouped: DataFrame) -> DataFrame:
     )
 
 
+def _only(ids: BitFilter):
+    """Arrow function: documents that may be among ``ids``."""
+
+    def only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(ids.may_have(batch.column("doc_id").to_numpy())))
+
+    return only
+
+
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Link documents whose sets of ``width``-word shingles have a Jaccard similarity of
     ``percent`` / 100 or more, and return one row per document: ``doc_id``, ``n_shingles`` (the
@@ -298,8 +309,10 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     )
     shared = _shared_ranges(docs, width, percent).transform(checkpointed)
     grouped = _grouped(classes, shared).transform(checkpointed)
-    # Texts compress to a third of the size of their tokens, so groups carry these.
-    groups = docs.join(grouped, "doc_id").groupBy("group_id").agg(F.collect_list(F.struct("set_id", "copies", "text")).alias("members"))
+    # Texts compress to a third of the size of their tokens, so groups carry these. Only texts
+    # that share a signature are moved.
+    searched = docs.mapInArrow(_only(BitFilter.of(grouped.select("doc_id"))), "doc_id long, text string")
+    groups = searched.join(grouped, "doc_id").groupBy("group_id").agg(F.collect_list(F.struct("set_id", "copies", "text")).alias("members"))
     pairs = (
         _group_pairs(shared, grouped)
         .join(groups.withColumnRenamed("members", "left"), "group_id")

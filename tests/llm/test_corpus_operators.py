@@ -250,6 +250,21 @@ def test_secrets_beside_known_ones_are_found():
         assert odd not in secret_scan.mask_text(text)
 
 
+def test_secrets_beside_harmless_words_are_found():
+    # Credentials made up for the test.
+    odd, uuid = "zX9qL2mT7vB4nK8wR1cY5hJ3", "123e4567-e89b-12d3-a456-426614174000"
+    for text in (f"api/example/{odd}", f"{odd}/0123456789", f"{uuid}/{odd}", f"{odd}-{uuid}", f"see xxxxxx_{odd}"):
+        (start, kind, end), = secret_scan.find_spans(text)
+        assert kind == 3 and odd in text[start:end] and uuid[:20] not in text[start:end] and uuid[-20:] not in text[start:end]
+    for text in (uuid, f"{uuid}/{uuid}", "wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY", "docs/example/2021-03-04/page", "k3y-xxxx-xxxx-xxxx-xxxx"):
+        assert not secret_scan.find_spans(text)
+
+
+def test_no_text_at_all_has_no_secrets(spark):
+    none = spark.createDataFrame([], "doc_id long, text string")
+    assert none.select(secret_scan.find_secrets(F.col("text"))).count() == secret_scan.mask_secrets(none).count() == 0
+
+
 def test_short_benchmark_items_inside_longer_documents(spark):
     texts = ["so the Quick, fox ran; the quick fox won", "the quick brown fox", "quick", None]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")

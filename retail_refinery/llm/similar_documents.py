@@ -284,7 +284,9 @@ def _only(ids: BitFilter):
 
     def only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(ids.may_have(batch.column("doc_id").to_numpy())))
+            found = batch.filter(pa.array(ids.may_have(batch.column("doc_id").to_numpy())))
+            for at in range(0, len(found), 1000):  # small batches keep Spark's copies small
+                yield found.slice(at, 1000)
 
     return only
 

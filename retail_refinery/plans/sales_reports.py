@@ -17,6 +17,7 @@ from retail_refinery.functions.parse import parse_amount
 from retail_refinery.functions.text import is_present, nullify_missing
 from retail_refinery.functions.time import month_text
 from retail_refinery.operators.lookup import left_join_on_key
+from retail_refinery.operators.ranking import ranked_from_top
 from retail_refinery.plans.cleaning import person_of_account, typed_order_items
 from retail_refinery.plans.duckdb_expr import amt, ts, txt, xsum
 from retail_refinery.plans.item_reports import SELLER_MONTHLY_SALES_SQL, seller_monthly_sales
@@ -222,3 +223,35 @@ SELECT x.outcome, COUNT(l.outcome) AS lines, {xsum('price')} AS revenue,
        COUNT(*) FILTER (WHERE surplus) AS repeat_lines, {xsum('CASE WHEN surplus THEN price END')} AS repeat_revenue
 FROM (SELECT unnest({REVENUE_OUTCOMES}) AS outcome) x LEFT JOIN l ON l.outcome = x.outcome GROUP BY 1
 """
+
+
+def product_revenue_ranking(items: DataFrame) -> DataFrame:
+    """Per product: ``revenue``, its ``revenue_rank`` (equal products share one) and
+    ``cumulative_share``, the share of all revenue that products of this rank or a better one
+    bring in together."""
+    price = parse_amount(nullify_missing(F.col("price"))).try_cast("decimal(28,6)")
+    cents = (F.round(F.coalesce(F.sum(price), F.lit(0)), 2) * 100).cast("decimal(38,0)")
+    products = items.select(nullify_missing(F.col("product_id")).alias("product_id"), "price").where("product_id is not null").groupBy("product_id").agg(cents.alias("cents"))
+    ranked = ranked_from_top(products, "cents")
+    everything = products.agg(F.sum("cents").cast("double")).scalar()
+    return ranked.select(
+        "product_id",
+        (F.col("cents").cast("double") / 100).alias("revenue"),
+        F.col("rank").alias("revenue_rank"),
+        F.try_divide(F.col("running_total").cast("double"), everything).alias("cumulative_share"),
+    )
+
+
+def product_revenue_ranking_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return product_revenue_ranking(read_raw_table(spark, tables_dir, "order_items"))
+
+
+PRODUCT_REVENUE_RANKING_SQL = f"""
+WITH p AS (
+  SELECT {txt('product_id')} AS product_id, ROUND(COALESCE(SUM(TRY_CAST({amt(txt('price'))} AS DECIMAL(28,6))), 0), 2) AS revenue
+  FROM shop_order_items WHERE {txt('product_id')} IS NOT NULL GROUP BY 1
+)
+SELECT product_id, CAST(revenue AS DOUBLE) AS revenue, rank() OVER (ORDER BY revenue DESC) AS revenue_rank,
+       CAST(SUM(revenue) OVER (ORDER BY revenue DESC) AS DOUBLE) / NULLIF(CAST(SUM(revenue) OVER () AS DOUBLE), 0) AS cumulative_share
+FROM p
+"""

@@ -15,6 +15,7 @@ from retail_refinery.functions.money import exact_sum
 from retail_refinery.functions.text import normalise_region, nullify_missing, plain_name
 from retail_refinery.functions.time import month_text
 from retail_refinery.operators.aggregates import customer_lifetime
+from retail_refinery.operators.lookup import left_join_on_key
 from retail_refinery.plans.cleaning import clean_customers, clean_orders, typed_orders
 from retail_refinery.plans.duckdb_expr import amt, ts, txt
 from retail_refinery.plans.tables import person_lookup
@@ -349,7 +350,7 @@ def dim_customers(cleaned_customers: DataFrame) -> DataFrame:
         F.max("active").alias("active"),
     )
     return (
-        attrs.join(metrics, "customer_unique_id", "left")
+        left_join_on_key(attrs, metrics, "customer_unique_id")
         .select(
             "customer_id",
             "customer_unique_id",
@@ -369,13 +370,12 @@ def dim_customers(cleaned_customers: DataFrame) -> DataFrame:
 def customers_by_city(customers: DataFrame) -> DataFrame:
     """Per region and city: distinct ``accounts`` and ``persons``, how many ``spellings`` the city
     has, and the ``usual_spelling`` (on most rows; the smallest on a tie). Spellings that differ in
-    case, accents or spaces only are one city; customers without a city are a row of their own."""
-    text = {c: nullify_missing(c) for c in ("customer_id", "customer_unique_id", "customer_city")}
-    named = customers.select(
-        normalise_region("customer_state").alias("customer_state"),
-        plain_name(text["customer_city"]).alias("city"),
-        *[value.alias(c) for c, value in text.items()],
-    )
+    case, accents or spaces only are one city; customers without a city are a row of their own.
+    Each distinct text is brought into its plain form once."""
+    text = [nullify_missing(c).alias(c) for c in ("customer_id", "customer_unique_id", "customer_city")]
+    written = customers.select(normalise_region("customer_state").alias("customer_state"), *text)
+    cities = written.select("customer_city").where("customer_city is not null").distinct()
+    named = left_join_on_key(written, cities.withColumn("city", plain_name("customer_city")), "customer_city")
     place = F.struct("customer_state", "city").alias("place")  # structs with null fields equal each other
     spellings = named.groupBy(place, "customer_city").agg(F.count("*").alias("rows")).groupBy("place").agg(
         F.count("customer_city").alias("spellings"),

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from retail_refinery.operators.aggregates import customer_lifetime
 from retail_refinery.operators.features import active_flag
 from retail_refinery.operators.snapshots import latest_per_key
+from retail_refinery.operators.lookup import left_join_on_key
 from retail_refinery.plans.cleaning import clean_customers, clean_orders
 from retail_refinery.schemas import CLEAN_CUSTOMER_SCHEMA, CLEAN_ORDER_SCHEMA
 from retail_refinery.sources.tables import read_table, write_table
@@ -103,10 +104,10 @@ def refresh(
         .otherwise(last.between(F.least(old_cutoff, new_cutoff), F.greatest(old_cutoff, new_cutoff)))
     )
     current = read_customers(spark, table_dir, keep_row_id=True, before=refresh_id)
-    touched = current.join(affected.withColumn("_hit", F.lit(True)), "customer_unique_id", "left").where(
+    touched = left_join_on_key(current, affected.withColumn("_hit", F.lit(True)), "customer_unique_id").where(
         F.col("_hit").isNotNull() | may_flip
     )
-    joined = touched.join(metrics, "customer_unique_id", "left")
+    joined = left_join_on_key(touched, metrics, "customer_unique_id")
     has = F.col("new_num_orders").isNotNull()
     values = {c: F.when(has, F.col(f"new_{c}")).otherwise(F.col(c)) for c in METRIC_COLUMNS if c != "active"}
     values["active"] = active_flag(values["last_order_date"], new_cutoff)

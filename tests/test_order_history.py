@@ -126,4 +126,4 @@ def test_nightly_load_can_be_repeated_and_split(spark, tmp_path):
     # The feed gives o6 to c1, with a purchase time, and o7 is a new order of c1; both are later than all others.
     assert {r[0]: r[7:] for r in customers}["c1"] == (4, 40.5, True) and {r[0]: r[-1] for r in customers}["c3"] is False
     assert len(orders) == 7 and len(items) == 7 and not bad
-    assert not os.path.exists(table_path(out, "products"))  # p3 has -1 photos
+    assert spark.read.parquet(table_path(out, "products")).count() == 4

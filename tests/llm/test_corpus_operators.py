@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -87,10 +88,37 @@ def test_shards_keep_equal_texts_together_and_are_even(docs, no_docs):
     for r in rows:
         assert by_text.setdefault(texts[r.doc_id], r.shard) == r.shard
     assert sharding.shard_documents(no_docs, 3).count() == 0
-    loads = [0, 0, 0]
-    for key, shard in sharding.longest_first({k: k % 17 + 1 for k in range(300)}, 3).items():
-        loads[shard] += key % 17 + 1
-    assert max(loads) - min(loads) <= 1
+
+
+def one_by_one(sizes: list[int], shards: int) -> tuple[list[int], Counter]:
+    loads, placed = [0] * shards, Counter()
+    for size in sorted(sizes, reverse=True):
+        shard = loads.index(min(loads))
+        loads[shard] += size
+        placed[size, shard] += 1
+    return loads, placed
+
+
+@pytest.mark.parametrize("shards", [1, 3, 40])
+def test_sizes_are_scheduled_as_one_by_one(shards):
+    for seed in range(30):
+        rng = random.Random(seed)
+        sizes = [s for s in rng.sample(range(16, 3000), 12) for _ in range(rng.choice([1, 2, 45, 700]))]
+        placed = sharding.longest_first(Counter(sizes).items(), shards)
+        assert Counter({(size, i): n for size, taken in placed.items() for i, n in enumerate(taken) if n}) == one_by_one(sizes, shards)[1]
+
+
+def test_shards_have_the_loads_of_the_schedule(spark):
+    # Made-up texts: many of one size, some copies, and one text that is a third of all rows.
+    texts = [f"{i:04d}" * 5 for i in range(900)] + ["y" * (i % 50) for i in range(300)] + ["hot"] * 600
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    loads = Counter()
+    for r in sharding.shard_documents(frame, 4).collect():
+        loads[r.shard] += r.size
+    groups = Counter()
+    for text in texts:
+        groups[text] += len(text) + 16
+    assert sorted(loads.values()) == sorted(one_by_one(list(groups.values()), 4)[0])
 
 
 def test_token_ids_equal_the_tokenizers_library(docs, no_docs):

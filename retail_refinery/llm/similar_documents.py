@@ -287,6 +287,8 @@ def _only(ids: BitFilter):
             found = batch.filter(pa.array(ids.may_have(batch.column("doc_id").to_numpy())))
             for at in range(0, len(found), 1000):  # small batches keep Spark's copies small
                 yield found.slice(at, 1000)
+            del batch, found
+            pa.default_memory_pool().release_unused()  # workers live on, and Arrow keeps what it has freed
 
     return only
 

@@ -31,7 +31,7 @@ from pyspark.sql.window import Window
 from retail_refinery.llm.bit_filter import BitFilter
 from retail_refinery.llm.components import connected_components
 from retail_refinery.llm.hashing import mix, shingle_sets
-from retail_refinery.llm.storage import checkpointed
+from retail_refinery.llm.storage import checkpointed, release_shuffles
 
 #: Tokens and sets that a group of similar sets holds on average at most (a larger set is alone).
 GROUP_TOKENS, GROUP_SETS = 1 << 16, 1 << 10
@@ -312,6 +312,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
         sets.where("n_shingles > 0").groupBy("set_id", "n_shingles").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     )
     shared = _shared_ranges(docs, width, percent).transform(checkpointed)
+    release_shuffles(docs.sparkSession)  # signatures take more room than all that follows
     grouped = _grouped(classes, shared).transform(checkpointed)
     # Texts compress to a third of the size of their tokens, so groups carry these. Only texts
     # that share a signature are moved.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -18,3 +18,9 @@ def checkpointed(df: DataFrame) -> DataFrame:
             raise ValueError("Set spark.checkpoint.dir to a folder that the driver and all executors share")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="run-"))
     return df.checkpoint()
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Delete the files of shuffles that nothing refers to any more. Spark does so when its driver
+    collects garbage, which can be long after a large result was written to a checkpoint."""
+    spark.sparkContext._jvm.java.lang.System.gc()

@@ -170,8 +170,47 @@ def test_likelihood_counts_and_normalised_model(docs, no_docs):
             assert row.base_score == pytest.approx(sum(math.log10((seen.count(w) + 1) / (len(seen) + distinct + 1)) for w in words))
         assert row.score < 0
     assert text_likelihood.score_texts(no_docs, F.lit(False)).count() == 0
-    table = text_likelihood.LogBilinearModel().log_probabilities()
-    assert np.allclose((10.0**table).sum(axis=1), 1, atol=1e-4)
+
+
+def test_likelihood_model_against_plain_loops():
+    rng = np.random.default_rng(4)
+    model = text_likelihood.LogBilinearModel(rng.integers(0, 50, 23), size=4)
+    model.inward, model.outward = (rng.normal(0, 1, p.shape).astype(np.float32) for p in (model.inward, model.outward))
+    before = rng.integers(0, 23, (6, model.context))
+    every = np.stack([model.log_probabilities(np.full(6, t), before) for t in range(23)])
+    assert np.allclose((10.0**every).sum(axis=0), 1, atol=1e-5)
+    for row, words in enumerate(before):
+        hidden = sum(model.inward[w] * model.inward[23 + k] for k, w in enumerate(words))
+        score = [math.exp(float(hidden @ o[:-1] + o[-1])) for o in model.outward]
+        for token in range(23):
+            first = token // model.width * model.width
+            share = score[token] / sum(score[first : min(first + model.width, 23)])
+            group = score[23 + token // model.width] / sum(score[23:])
+            assert 10.0 ** every[token, row] == pytest.approx(share * group, rel=1e-4)
+    packed = model.packed()
+    copied = text_likelihood.LogBilinearModel(np.zeros(23), size=4)
+    copied.unpack(packed)
+    assert np.array_equal(copied.packed(), packed)
+    assert np.array_equal(copied.inward, model.inward)
+
+
+def test_likelihood_depends_on_the_order_of_words(spark):
+    # made-up language in which every word is followed by one of three others
+    rng = random.Random(8)
+    rows = []
+    for i in range(300):
+        word, text = rng.randrange(200), []
+        for _ in range(3000):
+            word = (word * 7 + rng.randrange(3)) % 200
+            text.append(f"w{word}")
+        rows.append((i, " ".join(text)))
+    shuffled = rows[0][1].split()
+    rng.shuffle(shuffled)
+    frame = spark.createDataFrame([*rows, (1000, " ".join(shuffled))], "doc_id long, text string")
+    found = {r.doc_id: r for r in text_likelihood.score_texts(frame, F.col("doc_id").isin(0, 1000)).collect()}
+    assert found[0].base_score == pytest.approx(found[1000].base_score)
+    assert found[0].score > found[1000].score + 0.3 * found[0].n_tokens
+    assert found[0].score > found[0].base_score + 0.3 * found[0].n_tokens
 
 
 def test_language_of_unseen_texts(spark, no_docs):

@@ -151,12 +151,12 @@ class LogBilinearModel:
     def log_probabilities(self, token: np.ndarray, before: np.ndarray) -> np.ndarray:
         """log10 P(token | before) of each token, normalised over all tokens."""
         found = np.zeros(len(token))
-        for a in range(0, len(token), 1 << 14):
-            group = token[a : a + (1 << 14)] // self.width
+        for a in range(0, len(token), 1 << 16):
+            group = token[a : a + (1 << 16)] // self.width
             order = np.argsort(group, kind="stable")
             chosen, group = token[a + order], group[order]
             hidden = self.hidden(before[a + order])
-            logs = np.concatenate([_log_softmax(hidden[i : i + 1024], self.outward[self.tokens :], group[i : i + 1024]) for i in range(0, len(group), 1024)])
+            logs = _log_softmax(hidden, self.outward[self.tokens :], group)
             edges = np.searchsorted(group, np.arange(self.groups + 1))
             for g in np.flatnonzero(np.diff(edges)):
                 at, first = slice(edges[g], edges[g + 1]), g * self.width
@@ -176,15 +176,20 @@ def _step(values: np.ndarray, squares: np.ndarray, row: np.ndarray, gradient: np
     values[row] -= np.float32(rate) * total / np.sqrt(seen)
 
 
-def _log_softmax(hidden: np.ndarray, target: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    score = hidden @ target.T
-    picked = score[np.arange(len(chosen)), chosen]
-    with np.errstate(over="ignore", divide="ignore"):
-        total = np.log(np.exp(score).sum(axis=1))
-    if not np.isfinite(total).all():  # scores beyond what exp can take
-        top = score.max(axis=1)
-        total = top + np.log(np.exp(score - top[:, None]).sum(axis=1))
-    return picked - total
+def _log_softmax(hidden: np.ndarray, target: np.ndarray, chosen: np.ndarray, block: int = 1024) -> np.ndarray:
+    """Log of the chosen targets' shares, in blocks of rows that stay in a core's cache."""
+    picked = np.einsum("nd,nd->n", hidden, target.take(chosen, axis=0))
+    total, ones, across = np.empty(len(hidden), np.float32), np.ones(len(target), np.float32), np.ascontiguousarray(target.T)
+    with np.errstate(over="ignore"):
+        for a in range(0, len(hidden), block):
+            score = hidden[a : a + block] @ across
+            total[a : a + block] = np.exp(score, out=score) @ ones
+    usual = np.isfinite(total) & (total > 0)
+    logs = np.log(total, where=usual, out=np.zeros_like(total))
+    for row in np.flatnonzero(~usual):  # scores beyond what exp can take
+        score = target @ hidden[row]
+        logs[row] = score.max() + np.log(np.exp(score - score.max()).sum())
+    return picked - logs
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

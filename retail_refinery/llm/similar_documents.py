@@ -328,7 +328,9 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     alone = groups.where(F.size("members") > 1).select(F.col("members").alias("left"), F.lit(None).alias("right"), F.lit(True).alias("same"))
     compared = [x.mapInArrow(_compare(width, percent), "set_id long, leads_to long, links long") for x in (pairs, alone)]
     links = compared[0].union(compared[1]).transform(checkpointed)
+    del searched, groups, pairs, alone, compared  # so that the room of moved texts can be released
     roots = connected_components(links.select(F.col("set_id").alias("a"), F.col("leads_to").alias("b")))
+    release_shuffles(docs.sparkSession)
     members = classes.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     smallest = members.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     counted = links.groupBy("set_id").agg(F.sum("links").alias("links"))

@@ -19,21 +19,23 @@ def latest_per_key(
     order_by: Sequence[str],
     count_distinct: str | None = None,
     count_name: str = "snapshots",
+    greatest: Sequence[str] = (),
 ) -> DataFrame:
     """One row per ``key``: the row with the greatest ``order_by`` tuple, columns unchanged.
 
     Implemented as a ``max`` over a struct that leads with the ordering columns, which
     aggregates map-side, so a hot key reaches the shuffle as one row per task. Identical
     redelivered rows collapse naturally. With ``count_distinct``, its distinct values per key
-    are counted into ``count_name``."""
+    are counted into ``count_name``. Columns named in ``greatest`` take their greatest value among
+    all rows of the key instead."""
     keys = [key] if isinstance(key, str) else list(key)
-    others = [c for c in df.columns if c not in keys and c not in order_by]
+    others = [c for c in df.columns if c not in keys and c not in order_by and c not in greatest]
     packed = F.struct(*[F.col(c) for c in order_by], *[F.col(c) for c in others])
-    aggs = [F.max(packed).alias("latest")]
+    aggs = [F.max(packed).alias("latest"), *[F.max(c).alias(c) for c in greatest]]
     if count_distinct:
         aggs.append(F.count_distinct(count_distinct).alias(count_name))
     out = df.groupBy(*keys).agg(*aggs)
-    cols = [F.col(c) if c in keys else F.col("latest")[c].alias(c) for c in df.columns]
+    cols = [F.col(c) if c in keys or c in greatest else F.col("latest")[c].alias(c) for c in df.columns]
     if count_distinct:
         cols.append(F.col(count_name))
     return out.select(*cols)
@@ -44,19 +46,21 @@ def merge_latest(
     updates: DataFrame,
     key: str,
     version: str,
+    kept: Sequence[str] = (),
 ) -> DataFrame:
     """Upsert: one row per key of either side. A key present in ``updates`` takes its row with
     the greatest ``version``; other keys keep their ``target`` row (its ``version`` null).
 
     Target rows sharing a key must be identical. The result is deterministic and re-applying
-    the same updates changes nothing, because the greatest version always wins."""
+    the same updates changes nothing, because the greatest version always wins. Keys of ``target``
+    retain its columns named in ``kept``, which ``updates`` lacks; they are null for new keys."""
     cols = target.columns
     if version not in cols:
         target = target.withColumn(version, F.lit(None).cast(updates.schema[version].dataType))
         cols = [*cols, version]
-    merged = target.select(*cols).unionByName(updates.select(*cols))
+    merged = target.select(*cols).unionByName(updates.select(*[c for c in cols if c not in kept]), allowMissingColumns=True)
     # Nulls sort first in max(struct), so any update beats the stored row.
-    return latest_per_key(merged, key, [version]).select(*cols)
+    return latest_per_key(merged, key, [version], greatest=kept).select(*cols)
 
 
 def status_changes(

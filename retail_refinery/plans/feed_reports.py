@@ -8,6 +8,7 @@ snapshot with the greatest (``exported_at``, ``export_id``).
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from retail_refinery.plans.cleaning import typed_orders
 from retail_refinery.plans.duckdb_expr import ts, txt
 from retail_refinery.schemas import FEED_COLUMNS, ORDER_COLUMNS, ORDER_TIME_COLUMNS
 from retail_refinery.sources.raw import read_order_feed, read_raw_table
-from retail_refinery.sources.tables import output_root
+from retail_refinery.sources.tables import PARQUET_CODEC, output_root
 
 SNAPSHOT_ORDER = ["exported_at", "export_id"]
 
@@ -136,24 +137,29 @@ def typed_feed(feed: DataFrame) -> DataFrame:
     )
 
 
-def _as_stored(orders: DataFrame) -> DataFrame:
+def _as_stored(orders: DataFrame, kept: Sequence[str] = ()) -> DataFrame:
     """Orders with the columns of the stored table; those that no feed has touched lack a version."""
     missing = {"last_exported_at": "timestamp_ntz", "last_export_id": "long"}
-    return orders.select(*ORDER_COLUMNS, *[F.col(c) if c in orders.columns else F.lit(None).cast(t).alias(c) for c, t in missing.items()])
+    return orders.select(*ORDER_COLUMNS, *[F.col(c) if c in orders.columns else F.lit(None).cast(t).alias(c) for c, t in missing.items()], *kept)
 
 
-def upsert_orders(stored: DataFrame, feed: DataFrame) -> DataFrame:
+def upsert_orders(stored: DataFrame, feed: DataFrame, kept: Sequence[str] = ()) -> DataFrame:
     """Merge feed snapshots into stored typed orders by ``order_id``.
 
     An order in the feed takes its latest snapshot, with ``last_exported_at`` and
     ``last_export_id``; other orders keep their stored row. Versions compare by both, so a late
-    older snapshot never replaces a newer one and applying a feed twice changes nothing."""
+    older snapshot never replaces a newer one and applying a feed twice changes nothing. Further
+    columns of ``stored`` can be ``kept``: the feed doesn't change them, and new orders have none."""
     updates = typed_feed(feed).withColumnsRenamed({"exported_at": "last_exported_at", "export_id": "last_export_id"})
     version = F.when(F.col("last_exported_at").isNotNull(), F.struct("last_exported_at", "last_export_id"))
     merged = merge_latest(
-        _as_stored(stored).withColumn("version", version), updates.select(*STORED_COLUMNS).withColumn("version", version), "order_id", "version"
+        _as_stored(stored, kept).withColumn("version", version),
+        updates.select(*STORED_COLUMNS).withColumn("version", version),
+        "order_id",
+        "version",
+        kept,
     )
-    return merged.select(*STORED_COLUMNS)
+    return merged.select(*STORED_COLUMNS, *kept)
 
 
 PARTITION_COLUMN = "purchase_month"
@@ -172,7 +178,7 @@ def store_orders(stored: DataFrame, path: str) -> None:
         _with_month(_as_stored(stored))
         .hint("rebalance", PARTITION_COLUMN)
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
+        .options(partitionOverwriteMode="static", compression=PARQUET_CODEC)
         .partitionBy(PARTITION_COLUMN)
         .parquet(path)
     )
@@ -182,6 +188,32 @@ def read_stored_orders(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*UPSERT_COLUMNS)
 
 
+def merged_months(stored: DataFrame, feed: DataFrame) -> DataFrame:
+    """All orders of the months that a feed changes, merged with it: months that hold an updated
+    order, and those in which a new order has a snapshot.
+
+    ``stored`` is the month-partitioned table. Its ids are moved once to find the months, and the
+    orders of these months once to merge them."""
+    places = stored.select("order_id", F.struct(PARTITION_COLUMN).alias("_place"))
+    touched = (
+        _with_month(typed_feed(feed))
+        .select("order_id", PARTITION_COLUMN)
+        .join(places, "order_id", "left")
+        .select(_month_of_place().alias("_touched"))
+        .distinct()
+    )
+    # There is one row per month, so the orders can stay where they are.
+    current = stored.join(F.broadcast(touched), F.col(PARTITION_COLUMN).eqNullSafe(F.col("_touched")), "left_semi")
+    merged = upsert_orders(current.withColumn("_place", F.struct(PARTITION_COLUMN)), feed, ["_place"])
+    return _with_month(merged).withColumn(PARTITION_COLUMN, _month_of_place()).drop("_place")
+
+
+def _month_of_place() -> F.Column:
+    """The month an order is stored in, which can be null, or its purchase month if it is new."""
+    known = F.col("_place").isNotNull() & F.col("order_id").isNotNull()
+    return F.when(known, F.col("_place")[PARTITION_COLUMN]).otherwise(F.col(PARTITION_COLUMN))
+
+
 def upsert_orders_in_place(spark: SparkSession, path: str, feed: DataFrame) -> None:
     """Merge a feed into the month-partitioned orders table at ``path``, rewriting only the
     month partitions that hold an updated order or receive a new one.
@@ -192,30 +224,13 @@ def upsert_orders_in_place(spark: SparkSession, path: str, feed: DataFrame) -> N
     the whole table. Spark stages the rewritten months and swaps them in when the job commits
     (dynamic partition overwrite). Folders are swapped one by one, so a query that runs at that
     moment can miss a month; let readers wait for the load."""
-    stored = spark.read.parquet(path)
-    changed_ids = feed.select("order_id").distinct()
-    updates = _with_month(upsert_orders(stored.limit(0), feed))
-    touched = (
-        stored.join(changed_ids, "order_id", "left_semi")
-        .select(PARTITION_COLUMN)
-        .unionByName(updates.join(stored.select("order_id"), "order_id", "left_anti").select(PARTITION_COLUMN))
-        .distinct()
-    )
-    current = stored.join(touched, stored[PARTITION_COLUMN].eqNullSafe(touched[PARTITION_COLUMN]), "left_semi")
-    # Orders stored without a purchase month have a partition too, and stay in it.
-    placement = current.select("order_id", F.col(PARTITION_COLUMN).alias("_stored_in"), F.lit(True).alias("_stored"))
-    merged = (
-        _with_month(upsert_orders(current, feed))
-        .join(placement, "order_id", "left")
-        .withColumn(PARTITION_COLUMN, F.when(F.col("_stored"), F.col("_stored_in")).otherwise(F.col(PARTITION_COLUMN)))
-        .drop("_stored_in", "_stored")
-    )
+    merged = merged_months(spark.read.parquet(path), feed)
     # Rebalancing by month lets adaptive execution pack small months into few files and split
     # a large month over several tasks before the partitioned write.
     (
         merged.hint("rebalance", PARTITION_COLUMN)
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .options(partitionOverwriteMode="dynamic", compression=PARQUET_CODEC)
         .partitionBy(PARTITION_COLUMN)
         .parquet(path)
     )

@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_SETTING = "spark.retail_refinery.output_dir"
 
+#: Ids are random text, which only a codec with entropy coding makes smaller.
+PARQUET_CODEC = "zstd"
+
 
 def output_root(spark: SparkSession, output_dir: str | None = None) -> str:
     """The folder cleaned tables are written under."""
@@ -34,7 +37,8 @@ def output_root(spark: SparkSession, output_dir: str | None = None) -> str:
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write ``df`` to ``path``, replacing earlier output. Retried tasks don't double rows.
     The earlier table is deleted first, so a job that fails while writing leaves none."""
-    df.write.mode("overwrite").format(fmt).save(path)
+    options = {"compression": PARQUET_CODEC} if fmt == "parquet" else {}
+    df.write.mode("overwrite").format(fmt).options(**options).save(path)
 
 
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

@@ -127,3 +127,21 @@ def test_transitions_stitch_slices_of_a_hot_order(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert got == {("created", "approved"): (1000, 1), ("approved", "shipped"): (1000, 1), ("shipped", "created"): (999, 1)}
+
+
+def test_merge_reads_and_moves_stored_orders_once(spark, tmp_path, capsys):
+    from retail_refinery.plans.feed_reports import merged_months, store_orders
+
+    feed = spark.createDataFrame(FEED, FEED_SCHEMA)
+    path = str(tmp_path / "orders")
+    store_orders(typed_orders(feed.drop("export_id", "exported_at").where("order_id = 'b'").distinct().limit(1)), path)
+    merged = merged_months(spark.read.parquet(path), feed)
+    merged.explain()
+    plan = capsys.readouterr().out
+    # Once for the ids that tell the months, once for the orders; no join puts a month into one task.
+    assert plan.count("FileScan parquet") == 2
+    assert "hashpartitioning(coalesce(purchase_month" not in plan
+    assert {r["order_id"]: (r["order_status"], r["purchase_month"]) for r in merged.collect()} == {
+        "a": ("delivered", "2023-01"),
+        "b": ("canceled", "2023-01"),
+    }
